@@ -101,13 +101,14 @@ def slot_calendar(slot: Column | str, day_of_week: str = "block7") -> list[Colum
     ]
 
 
-def key_hash(seed: int | str, *cols: Column | str) -> Column:
+def key_hash(seed: int | str | Column, *cols: Column | str) -> Column:
     """A portable 32-bit hash of a seed and key columns, as a bigint.
 
     The first 8 hex digits of the md5 of ``seed:col1:col2...``. It depends on
     values only, never on partitioning, so draws made with it are stable
     across reruns and cluster sizes.
     """
-    parts = [F.lit(str(seed))] + [_c(c).cast("string") for c in cols]
+    first = seed.cast("string") if isinstance(seed, Column) else F.lit(str(seed))
+    parts = [first] + [_c(c).cast("string") for c in cols]
     digest = F.md5(F.concat_ws(":", *parts))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")

@@ -20,11 +20,17 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "roomcast", extra: dict | None = None) -> SparkSession:
-    """Return a SparkSession with the recommended settings applied."""
+                  app_name: str = "roomcast", driver_memory: str = "16g",
+                  extra: dict | None = None) -> SparkSession:
+    """Return a SparkSession with the recommended settings applied.
+
+    ``driver_memory`` matters in local mode, where the driver JVM also runs
+    the tasks; it only takes effect when this call starts the JVM.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
