@@ -133,7 +133,7 @@ def hour_grid(devices: DataFrame, first_slot: int | Column, last_slot: int | Col
     return devices.select("device", F.explode(slots).alias("hour_slot"))
 
 
-def _assemble(rollup: DataFrame, grid: DataFrame, day_of_week: str) -> DataFrame:
+def assemble_panel(rollup: DataFrame, grid: DataFrame, day_of_week: str) -> DataFrame:
     """Gap-fill: union grid keys with occupied hours, one row per key.
 
     Grid rows carry a ``horizon`` flag; horizon rows get a NULL label.
@@ -179,7 +179,7 @@ def hourly_panel(events: DataFrame, bounds: GridBounds | None = None, grid: str
     rollup = full_rollup if grid == "cover" else full_rollup.where(
         F.col("hour_slot").between(lo, hi))
     keys = hour_grid(_devices(full_rollup), lo, hi).withColumn("horizon", F.lit(False))
-    return _assemble(rollup, keys, day_of_week).select(*PANEL_COLUMNS)
+    return assemble_panel(rollup, keys, day_of_week).select(*PANEL_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -239,7 +239,7 @@ def tagged_panel(events: DataFrame, cutoff: str | dt.datetime, hours: int = 24,
     rollup = full_rollup.where(F.col("hour_slot").between(lo, hi))
     history_keys = hour_grid(devices, lo, hi).withColumn("horizon", F.lit(False))
     horizon_keys = hour_grid(devices, h0, h0 + hours - 1).withColumn("horizon", F.lit(True))
-    panel = _assemble(rollup, history_keys.unionByName(horizon_keys), day_of_week)
+    panel = assemble_panel(rollup, history_keys.unionByName(horizon_keys), day_of_week)
     tagged = panel.select(*PANEL_COLUMNS, F.when(F.col("horizon"), F.lit("predict"))
                           .otherwise(F.lit("train")).alias("type"))
     return tagged, Horizon(bounds, h0, hours)
