@@ -96,6 +96,15 @@ def room_hourly_occupancy(panel: DataFrame, sensors: DataFrame, rooms: DataFrame
             .withColumn("is_active", (F.col("active_sensors") > 0).cast("int")))
 
 
+def room_daily_occupancy(room_hours: DataFrame) -> DataFrame:
+    """Per room and day: room-hours, occupied room-hours and their share."""
+    day = F.floor(F.col("hour_slot") / 24).cast("int")
+    return (room_hours.groupBy("room_id", day.alias("day_num"))
+            .agg(F.count(F.lit(1)).alias("room_hours"),
+                 F.sum("is_active").cast("bigint").alias("active_hours"))
+            .withColumn("share", F.col("active_hours") / F.col("room_hours")))
+
+
 def device_daily_span(events: DataFrame) -> DataFrame:
     """Per device and date: first and last firing, rows, distinct active hours.
 

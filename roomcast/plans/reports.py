@@ -139,6 +139,11 @@ def room_hour_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
                                            table(spark, base_dir, "rooms"))
 
 
+def room_day_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of occupied room-hours per room and day."""
+    return occupancy.room_daily_occupancy(room_hour_occupancy(spark, base_dir))
+
+
 def fleet_hour_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     p, b, _ = panel_and_bounds(spark, base_dir)
     return occupancy.fleet_hourly_occupancy(p, b.origin)

@@ -300,3 +300,13 @@ SELECT CAST(g.origin AS TIMESTAMP) + to_hours(t.hour_slot) AS time, t.device, t.
        (SELECT count(*) FROM tagged x WHERE x.type = 'train' AND x.device = t.device
           AND x.hour_of_week = t.hour_of_week) AS weeks_seen
 FROM tagged t CROSS JOIN grid g WHERE t.type = 'predict'"""
+
+ROOM_DAILY_OCCUPANCY_SQL = "WITH " + _panel() + """,
+rh AS (
+  SELECT s.room_id, p.hour_slot, CAST(sum(p.is_active) > 0 AS INTEGER) AS is_active
+  FROM panel p JOIN sensors s ON s.device = p.device
+  WHERE s.room_id IN (SELECT room_id FROM rooms)
+  GROUP BY s.room_id, p.hour_slot)
+SELECT room_id, CAST(hour_slot // 24 AS INTEGER) AS day_num, count(*) AS room_hours,
+       CAST(sum(is_active) AS BIGINT) AS active_hours, sum(is_active) / count(*) AS share
+FROM rh GROUP BY 1, 2"""

@@ -151,3 +151,19 @@ SELECT run_id, tp, fp, fn, tn,
        CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
        CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
 FROM c"""
+
+SUBMISSION_QUARANTINE_SQL = "WITH " + _ACCEPTED + rf""",
+raw AS (
+  SELECT f.submission_id, f.time, f.device AS raw_device,
+         regexp_replace(f.device, '^{_WS}+|{_WS}+$', '', 'g') AS device, f.activation_predicted,
+         (f.activation_predicted IS NULL OR f.activation_predicted NOT IN (0, 1)) AS bad_value,
+         NOT (f.time = date_trunc('hour', f.time)
+              AND f.time BETWEEN s.first_hour AND s.first_hour + INTERVAL 23 HOUR) AS bad_time
+  FROM submitted_forecasts f JOIN subs s ON s.submission_id = f.submission_id),
+flagged AS (
+  SELECT r.*, k.lo <> k.hi AS in_conflict
+  FROM raw r LEFT JOIN keys k ON k.submission_id = r.submission_id AND k.time = r.time
+       AND k.device = r.device)
+SELECT submission_id, time, raw_device AS device, activation_predicted,
+       CASE WHEN bad_value THEN 'bad_value' WHEN bad_time THEN 'bad_time' ELSE 'conflict' END AS reason
+FROM flagged WHERE bad_value OR bad_time OR coalesce(in_conflict, false)"""

@@ -48,6 +48,8 @@ CASES = [
     (scoring.run_auc, scoring_sql.ROC_AUC_SQL),
     (scoring.run_device_auc, scoring_sql.ROC_AUC_BY_DEVICE_SQL),
     (scoring.run_threshold_metrics, scoring_sql.THRESHOLD_METRICS_SQL),
+    (scoring.submission_quarantine, scoring_sql.SUBMISSION_QUARANTINE_SQL),
+    (reports.room_day_occupancy, reports_sql.ROOM_DAILY_OCCUPANCY_SQL),
 ]
 
 
