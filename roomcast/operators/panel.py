@@ -162,8 +162,9 @@ def assemble_panel(rollup: DataFrame, grid: DataFrame, day_of_week: str) -> Data
         active.alias("is_active"), "horizon")
 
 
-def _devices(rollup: DataFrame) -> DataFrame:
-    return rollup.select("device").distinct()
+def _devices(events: DataFrame) -> DataFrame:
+    """Devices with a valid event: a map-side distinct, one tiny row per device and task."""
+    return events.select("device").distinct()
 
 
 def hourly_panel(events: DataFrame, bounds: GridBounds | None = None, grid: str = "cover",
@@ -178,7 +179,7 @@ def hourly_panel(events: DataFrame, bounds: GridBounds | None = None, grid: str
     full_rollup = hourly_rollup(events, bounds.origin)
     rollup = full_rollup if grid == "cover" else full_rollup.where(
         F.col("hour_slot").between(lo, hi))
-    keys = hour_grid(_devices(full_rollup), lo, hi).withColumn("horizon", F.lit(False))
+    keys = hour_grid(_devices(events), lo, hi).withColumn("horizon", F.lit(False))
     return assemble_panel(rollup, keys, day_of_week).select(*PANEL_COLUMNS)
 
 
@@ -235,7 +236,7 @@ def tagged_panel(events: DataFrame, cutoff: str | dt.datetime, hours: int = 24,
     lo, hi = bounds.slot_range(grid)
     hi = min(hi, h0 - 1)
     full_rollup = hourly_rollup(hist, bounds.origin)
-    devices = _devices(full_rollup)
+    devices = _devices(hist)
     rollup = full_rollup.where(F.col("hour_slot").between(lo, hi))
     history_keys = hour_grid(devices, lo, hi).withColumn("horizon", F.lit(False))
     horizon_keys = hour_grid(devices, h0, h0 + hours - 1).withColumn("horizon", F.lit(True))

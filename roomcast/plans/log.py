@@ -26,5 +26,24 @@ def panel_and_bounds(spark: SparkSession, base_dir: str,
     return hourly_panel(ev, bounds, grid=grid), bounds, ev
 
 
+def log_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The panel of the whole log with all eight history features.
+
+    The panel feeds two branches (the per-device windows and the fleet's
+    daily series), so it is written once to the checkpoint folder instead of
+    being rebuilt from the raw log for each; it is several times smaller
+    than the log it comes from.
+    """
+    from roomcast.operators.features import feature_table
+    from roomcast.session import checkpoint_root
+
+    ev = events(spark, base_dir)
+    bounds = grid_bounds(ev)
+    lo, hi = bounds.slot_range("cover")
+    checkpoint_root(spark)
+    p = hourly_panel(ev, bounds).checkpoint(eager=True)
+    return feature_table(p, span_days=(hi - lo) // 24 + 1)
+
+
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomcast.functions.timeslots import hour_slot
 from roomcast.operators import approx, explore, features, log_quality, occupancy, panel
-from roomcast.plans.log import events, panel_and_bounds, raw_log, table
+from roomcast.plans.log import events, log_feature_table, panel_and_bounds, raw_log, table
 from roomcast.sources.activations import ingest_activations
 
 TAGGED_CUTOFF = "2025-06-23 23:59:59"
@@ -86,9 +86,7 @@ def dense_hourly_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    p, b, _ = panel_and_bounds(spark, base_dir)
-    lo, hi = b.slot_range("cover")
-    return features.feature_table(p, span_days=(hi - lo) // 24 + 1)
+    return log_feature_table(spark, base_dir)
 
 
 def feature_warmup_profile(spark: SparkSession, base_dir: str) -> DataFrame:
