@@ -30,16 +30,13 @@ def parse_event_time(col: Column | str) -> Column:
 
     Anything else -- ISO ``T``, fractional seconds, day-first dates, epoch
     numbers, impossible dates such as June 31 or hour 24 -- gives NULL rather
-    than an error, so the caller can quarantine the row.
+    than an error, so the caller can quarantine the row. A regular
+    expression admits only the exact shape; the built-in string to
+    ``timestamp_ntz`` cast then rejects impossible calendar values and never
+    consults the session time zone.
     """
     s = trim_ws(_c(col))
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(s, start, length).try_cast("int")
-
-    made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2),
-                                    part(12, 2), part(15, 2), part(18, 2))
-    return F.when(s.rlike(EVENT_TIME_SHAPE), made)
+    return F.when(s.rlike(EVENT_TIME_SHAPE), s.try_cast("timestamp_ntz"))
 
 
 def ntz_literal(value: str | dt.datetime) -> Column:
