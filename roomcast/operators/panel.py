@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomcast.functions.timeslots import hour_slot, ntz_literal, slot_calendar
+from roomcast.functions.timeslots import floor_hour, hour_slot, ntz_literal, slot_calendar
 
 GRID_RULES = ("cover", "span", "midnight")
 
@@ -125,6 +125,61 @@ def hourly_rollup(events: DataFrame, origin: dt.date) -> DataFrame:
                  F.count(F.lit(1)).alias("n_events")))
 
 
+def rollup_hours(events: DataFrame) -> DataFrame:
+    """Per device and wall-clock hour: first and last firing, sum, count.
+
+    Keyed by the hour's timestamp rather than a slot, so it needs no origin
+    and can be computed in the same pass that finds the origin.
+    """
+    return (events.groupBy("device", floor_hour("time").alias("hour"))
+            .agg(F.min("time").alias("earliest_activation"),
+                 F.max("time").alias("latest_activation"),
+                 F.coalesce(F.sum("device_activated"), F.lit(0)).cast("bigint")
+                 .alias("total_activations"),
+                 F.count(F.lit(1)).alias("n_events")))
+
+
+@dataclass
+class HourlyLog:
+    """The log rolled up to occupied device-hours, with its grid bounds.
+
+    One pass over the events produces ``hours``; it is written to the
+    checkpoint folder, and the bounds, the device list and the slot roll-up
+    all come from it, so the raw log is read once however many of them a job
+    needs. It is at most one row per device and hour.
+    """
+
+    hours: DataFrame
+    bounds: GridBounds
+
+    def rollup(self) -> DataFrame:
+        """``hourly_rollup`` over these hours: slots counted from the origin."""
+        return self.hours.select(
+            "device", hour_slot("hour", self.bounds.origin).alias("hour_slot"),
+            "earliest_activation", "latest_activation", "total_activations", "n_events")
+
+    def devices(self) -> DataFrame:
+        return self.hours.select("device").distinct()
+
+
+def hourly_log(events: DataFrame, materialize: bool = True) -> HourlyLog:
+    """Roll the events up to device-hours once and collect the grid bounds.
+
+    With ``materialize`` the roll-up is checkpointed (eagerly written to the
+    session's checkpoint folder), cutting its lineage back to the raw log.
+    """
+    hours = rollup_hours(events)
+    if materialize:
+        from roomcast.session import checkpoint_root
+        checkpoint_root(hours.sparkSession)
+        hours = hours.checkpoint(eager=True)
+    row = hours.agg(F.min("earliest_activation").alias("lo"),
+                    F.max("latest_activation").alias("hi")).first()
+    if row is None or row["lo"] is None:
+        raise ValueError("the activation log has no valid events")
+    return HourlyLog(hours, GridBounds(row["lo"], row["hi"]))
+
+
 def hour_grid(devices: DataFrame, first_slot: int | Column, last_slot: int | Column) -> DataFrame:
     """Every device crossed with slots ``first_slot..last_slot`` (empty if reversed)."""
     lo = F.lit(first_slot).cast("bigint") if isinstance(first_slot, int) else first_slot
@@ -162,25 +217,24 @@ def assemble_panel(rollup: DataFrame, grid: DataFrame, day_of_week: str) -> Data
         active.alias("is_active"), "horizon")
 
 
-def _devices(events: DataFrame) -> DataFrame:
-    """Devices with a valid event: a map-side distinct, one tiny row per device and task."""
-    return events.select("device").distinct()
+def panel_of_log(log: HourlyLog, grid: str = "cover", day_of_week: str = "block7") -> DataFrame:
+    """The dense panel of a rolled-up log (see :func:`hourly_panel`)."""
+    lo, hi = log.bounds.slot_range(grid)
+    rollup = log.rollup()
+    if grid != "cover":
+        rollup = rollup.where(F.col("hour_slot").between(lo, hi))
+    keys = hour_grid(log.devices(), lo, hi).withColumn("horizon", F.lit(False))
+    return assemble_panel(rollup, keys, day_of_week).select(*PANEL_COLUMNS)
 
 
-def hourly_panel(events: DataFrame, bounds: GridBounds | None = None, grid: str = "cover",
-                 day_of_week: str = "block7") -> DataFrame:
+def hourly_panel(events: DataFrame, grid: str = "cover", day_of_week: str = "block7",
+                 materialize: bool = True) -> DataFrame:
     """The dense panel: one row per device with an event and slot of the grid.
 
     Columns are :data:`PANEL_COLUMNS`. Idle hours have NULL aggregates and
     ``is_active`` 0; an hour with any event is active whatever its value.
     """
-    bounds = bounds or grid_bounds(events)
-    lo, hi = bounds.slot_range(grid)
-    full_rollup = hourly_rollup(events, bounds.origin)
-    rollup = full_rollup if grid == "cover" else full_rollup.where(
-        F.col("hour_slot").between(lo, hi))
-    keys = hour_grid(_devices(events), lo, hi).withColumn("horizon", F.lit(False))
-    return assemble_panel(rollup, keys, day_of_week).select(*PANEL_COLUMNS)
+    return panel_of_log(hourly_log(events, materialize), grid, day_of_week)
 
 
 @dataclass(frozen=True)
@@ -230,14 +284,13 @@ def tagged_panel(events: DataFrame, cutoff: str | dt.datetime, hours: int = 24,
     Returns the panel (with a ``type`` column) and the horizon description.
     """
     cutoff = as_datetime(cutoff)
-    hist = history_events(events, cutoff)
-    bounds = grid_bounds(hist)
+    log = hourly_log(history_events(events, cutoff))
+    bounds = log.bounds
     h0 = bounds.slot_of(first_forecast_hour(cutoff, strict))
     lo, hi = bounds.slot_range(grid)
     hi = min(hi, h0 - 1)
-    full_rollup = hourly_rollup(hist, bounds.origin)
-    devices = _devices(hist)
-    rollup = full_rollup.where(F.col("hour_slot").between(lo, hi))
+    devices = log.devices()
+    rollup = log.rollup().where(F.col("hour_slot").between(lo, hi))
     history_keys = hour_grid(devices, lo, hi).withColumn("horizon", F.lit(False))
     horizon_keys = hour_grid(devices, h0, h0 + hours - 1).withColumn("horizon", F.lit(True))
     panel = assemble_panel(rollup, history_keys.unionByName(horizon_keys), day_of_week)

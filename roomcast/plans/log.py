@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomcast.operators.panel import GridBounds, grid_bounds, hourly_panel
+from roomcast.operators.panel import GridBounds, hourly_log, panel_of_log
 from roomcast.sources.activations import read_activations, valid_events
 from roomcast.sources.tables import read_table
 
@@ -22,8 +22,8 @@ def panel_and_bounds(spark: SparkSession, base_dir: str,
                      grid: str = "cover") -> tuple[DataFrame, GridBounds, DataFrame]:
     """``(panel, bounds, events)`` for the whole log."""
     ev = events(spark, base_dir)
-    bounds = grid_bounds(ev)
-    return hourly_panel(ev, bounds, grid=grid), bounds, ev
+    log = hourly_log(ev)
+    return panel_of_log(log, grid=grid), log.bounds, ev
 
 
 def log_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,11 +37,10 @@ def log_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     from roomcast.operators.features import feature_table
     from roomcast.session import checkpoint_root
 
-    ev = events(spark, base_dir)
-    bounds = grid_bounds(ev)
-    lo, hi = bounds.slot_range("cover")
+    log = hourly_log(events(spark, base_dir))
+    lo, hi = log.bounds.slot_range("cover")
     checkpoint_root(spark)
-    p = hourly_panel(ev, bounds).checkpoint(eager=True)
+    p = panel_of_log(log).checkpoint(eager=True)
     return feature_table(p, span_days=(hi - lo) // 24 + 1)
 
 

@@ -76,8 +76,7 @@ def grid_bounds_by_rule(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rollup_of_hours(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = events(spark, base_dir)
-    return panel.hourly_rollup(ev, panel.grid_bounds(ev).origin)
+    return panel.hourly_log(events(spark, base_dir)).rollup()
 
 
 def dense_hourly_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,8 +170,7 @@ def daily_activity_span(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def devices_overview(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = events(spark, base_dir)
-    rollup = panel.hourly_rollup(ev, panel.grid_bounds(ev).origin)
+    rollup = panel.hourly_log(events(spark, base_dir)).rollup()
     return occupancy.device_summary(rollup, table(spark, base_dir, "sensors"),
                                     table(spark, base_dir, "rooms"))
 

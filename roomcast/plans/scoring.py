@@ -25,11 +25,10 @@ def scored_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     subs, rows = _subs(spark, base_dir)
     accepted = submissions.accepted_forecasts(subs, rows)
     ev = events(spark, base_dir)
-    b = panel.grid_bounds(ev)
+    log = panel.hourly_log(ev)
+    b = log.bounds
     lo, hi = b.slot_range("cover")
-    rollup = panel.hourly_rollup(ev, b.origin)
-    devices = rollup.select("device").distinct()
-    return submissions.observed_states(accepted, rollup, devices, b.origin, lo, hi)
+    return submissions.observed_states(accepted, log.rollup(), log.devices(), b.origin, lo, hi)
 
 
 def submission_scores(spark: SparkSession, base_dir: str) -> DataFrame:
