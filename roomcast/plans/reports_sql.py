@@ -7,17 +7,17 @@ tests compare the two on the same tables.
 """
 
 # Leading/trailing ASCII white space, and the accepted event-time shape.
-_WS = r"[ \t\n\x0B\f\r]"
+WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
 _SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
-def _valid_events(cutoff: str | None = None) -> str:
+def valid_events_cte(cutoff: str | None = None) -> str:
     keep = f"AND CAST(try_strptime(t_text, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) <= TIMESTAMP '{cutoff}'" \
         if cutoff else ""
     return rf"""
 trimmed AS (
-  SELECT regexp_replace(time, '^{_WS}+|{_WS}+$', '', 'g') AS t_text,
-         regexp_replace(device, '^{_WS}+|{_WS}+$', '', 'g') AS d_text,
+  SELECT regexp_replace(time, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g') AS t_text,
+         regexp_replace(device, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g') AS d_text,
          time AS raw_time, device AS raw_device, device_activated, received_at
   FROM activations),
 valid AS (
@@ -47,7 +47,7 @@ rollup AS (
 
 
 def _panel(cutoff: str | None = None, until: str = "") -> str:
-    return _valid_events(cutoff) + f""",
+    return valid_events_cte(cutoff) + f""",
 devs AS (SELECT DISTINCT device FROM ev),
 keys AS (
   SELECT device, CAST(unnest(generate_series(first_slot, last_slot)) AS BIGINT) AS hour_slot
@@ -68,7 +68,7 @@ panel AS (
 PANEL_COLUMNS = ("device, hour_slot, hour_of_day, hour_of_week, day_num, week_num, day_of_week, "
                  "earliest_activation, latest_activation, total_activations, is_active")
 
-INGEST_ACTIVATIONS_SQL = "WITH " + _valid_events() + """
+INGEST_ACTIVATIONS_SQL = "WITH " + valid_events_cte() + """
 SELECT time, device, device_activated, received_at FROM valid"""
 
 VALUE_COUNTS_SQL = """
@@ -83,7 +83,7 @@ UNION ALL SELECT 2, 'device', 'string', d, n FROM c
 UNION ALL SELECT 3, 'device_activated', 'bigint', a, n FROM c
 UNION ALL SELECT 4, 'received_at', 'timestamp_ntz', r, n FROM c"""
 
-INVALID_ACTIVATION_REPORT_SQL = "WITH " + _valid_events() + r""",
+INVALID_ACTIVATION_REPORT_SQL = "WITH " + valid_events_cte() + r""",
 reasons AS (
   SELECT CASE WHEN raw_time IS NULL THEN 'null_time'
               WHEN NOT regexp_full_match(t_text, '""" + _SHAPE + r"""')
@@ -94,11 +94,11 @@ reasons AS (
   FROM trimmed)
 SELECT reason, count(*) AS rows FROM reasons GROUP BY reason"""
 
-DEDUPE_ACTIVATIONS_SQL = "WITH " + _valid_events() + """
+DEDUPE_ACTIVATIONS_SQL = "WITH " + valid_events_cte() + """
 SELECT time, device, device_activated, min(received_at) AS received_at, count(*) AS copies
 FROM valid GROUP BY time, device, device_activated"""
 
-ARRIVAL_DELAY_PROFILE_SQL = "WITH " + _valid_events() + """,
+ARRIVAL_DELAY_PROFILE_SQL = "WITH " + valid_events_cte() + """,
 d AS (
   SELECT device, time, received_at,
          CAST(floor((epoch_us(received_at) - epoch_us(time)) / 1000000.0) AS BIGINT) AS delay,
@@ -110,12 +110,12 @@ SELECT device, count(*) AS n_events, count(*) FILTER (WHERE delay > 3600) AS lat
        count(*) FILTER (WHERE ooo) AS out_of_order
 FROM d GROUP BY device"""
 
-EVENT_CALENDAR_SQL = "WITH " + _valid_events() + """
+EVENT_CALENDAR_SQL = "WITH " + valid_events_cte() + """
 SELECT time, device, CAST(time AS DATE) AS date, CAST(hour(time) AS INTEGER) AS hour_of_day,
        CAST((isodow(time) - 1) * 24 + hour(time) AS INTEGER) AS hour_of_week, hour_slot
 FROM ev"""
 
-TIME_BOUNDS_SQL = "WITH " + _valid_events() + """,
+TIME_BOUNDS_SQL = "WITH " + valid_events_cte() + """,
 rules AS (
   SELECT 'cover' AS grid, s0 AS first_slot, greatest(s0 + 24 * (d + 1) - 1, s1) AS last_slot FROM bounds
   UNION ALL SELECT 'span', s0, s0 + 24 * (d + 1) - 1 FROM bounds
@@ -129,7 +129,7 @@ SELECT r.grid, CAST(b.origin AS TIMESTAMP) AS origin, CAST(r.first_slot AS BIGIN
          AS events_outside
 FROM rules r CROSS JOIN bounds b CROSS JOIN nd"""
 
-HOURLY_ROLLUP_SQL = "WITH " + _valid_events() + """
+HOURLY_ROLLUP_SQL = "WITH " + valid_events_cte() + """
 SELECT device, hour_slot, earliest_activation, latest_activation, total_activations, n_events
 FROM rollup"""
 
@@ -253,12 +253,12 @@ SELECT device, min(hour_slot) AS start_slot, max(hour_slot) AS end_slot, any_val
        max(hour_slot) - min(hour_slot) + 1 AS hours
 FROM runs GROUP BY device, run_no"""
 
-DEVICE_DAILY_SPAN_SQL = "WITH " + _valid_events() + """
+DEVICE_DAILY_SPAN_SQL = "WITH " + valid_events_cte() + """
 SELECT device, CAST(time AS DATE) AS date, min(time) AS first_event, max(time) AS last_event,
        count(*) AS events, count(DISTINCT hour(time)) AS active_hours
 FROM valid GROUP BY device, CAST(time AS DATE)"""
 
-DEVICE_SUMMARY_SQL = "WITH " + _valid_events() + """,
+DEVICE_SUMMARY_SQL = "WITH " + valid_events_cte() + """,
 act AS (
   SELECT device, count(*) AS n_events, min(time) AS first_event, max(time) AS last_event,
          count(DISTINCT hour_slot) AS active_hours

@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the forecast-request jobs return."""
 
-from roomcast.plans.reports_sql import _WS, _valid_events
+from roomcast.plans.reports_sql import WHITESPACE_CLASS, valid_events_cte
 
 _FIRST_HOUR = ("CASE WHEN cutoff > date_trunc('hour', cutoff) "
                "THEN date_trunc('hour', cutoff) + INTERVAL 1 HOUR ELSE date_trunc('hour', cutoff) END")
@@ -15,10 +15,10 @@ norm AS (
   SELECT request_id, requested_at, cutoff,
          CASE WHEN devices IS NULL THEN NULL ELSE
            list_sort(list_distinct(list_transform(devices,
-             lambda x: regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g')))) END AS devices
+             lambda x: regexp_replace(x, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g')))) END AS devices
   FROM forecast_requests)"""
 
-HORIZON_GRID_SQL = "WITH " + _valid_events() + "," + _NORMALIZED + f""",
+HORIZON_GRID_SQL = "WITH " + valid_events_cte() + "," + _NORMALIZED + f""",
 seen AS (SELECT device, min(time) AS first_seen FROM valid GROUP BY device),
 listed AS (
   SELECT DISTINCT n.request_id, n.cutoff, u.device

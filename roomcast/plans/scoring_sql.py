@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the submission and evaluation-run jobs return."""
 
-from roomcast.plans.reports_sql import _WS, _valid_events
+from roomcast.plans.reports_sql import WHITESPACE_CLASS, valid_events_cte
 
 _ACCEPTED = rf"""
 subs AS (
@@ -10,7 +10,7 @@ subs AS (
               ELSE date_trunc('hour', cutoff) END AS first_hour
   FROM submissions),
 rows AS (
-  SELECT f.submission_id, f.time, regexp_replace(f.device, '^{_WS}+|{_WS}+$', '', 'g') AS device,
+  SELECT f.submission_id, f.time, regexp_replace(f.device, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g') AS device,
          f.activation_predicted, s.first_hour,
          (f.activation_predicted IS NULL OR f.activation_predicted NOT IN (0, 1)) AS bad_value,
          NOT (f.time = date_trunc('hour', f.time)
@@ -42,7 +42,7 @@ SELECT s.submission_id, coalesce(r.rows, 0) AS rows, coalesce(k.accepted_keys, 0
 FROM submissions s LEFT JOIN per_row r ON r.submission_id = s.submission_id
 LEFT JOIN per_key k ON k.submission_id = s.submission_id"""
 
-_SCORED = "WITH " + _valid_events() + "," + _ACCEPTED + """,
+_SCORED = "WITH " + valid_events_cte() + "," + _ACCEPTED + """,
 devs AS (SELECT DISTINCT device FROM ev),
 scored AS (
   SELECT a.*,
@@ -82,7 +82,7 @@ c AS (
   FROM scored WHERE observed IS NOT NULL GROUP BY submission_id)
 SELECT CAST(row_number() OVER (ORDER BY c.accuracy DESC, c.n_scored DESC, c.submission_id) AS INTEGER)
          AS rank,
-       c.submission_id, regexp_replace(s.team, '^{_WS}+|{_WS}+$', '', 'g') AS team, c.accuracy,
+       c.submission_id, regexp_replace(s.team, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g') AS team, c.accuracy,
        c.n_scored
 FROM c JOIN submissions s ON s.submission_id = c.submission_id"""
 
@@ -155,7 +155,7 @@ FROM c"""
 SUBMISSION_QUARANTINE_SQL = "WITH " + _ACCEPTED + rf""",
 raw AS (
   SELECT f.submission_id, f.time, f.device AS raw_device,
-         regexp_replace(f.device, '^{_WS}+|{_WS}+$', '', 'g') AS device, f.activation_predicted,
+         regexp_replace(f.device, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g') AS device, f.activation_predicted,
          (f.activation_predicted IS NULL OR f.activation_predicted NOT IN (0, 1)) AS bad_value,
          NOT (f.time = date_trunc('hour', f.time)
               AND f.time BETWEEN s.first_hour AND s.first_hour + INTERVAL 23 HOUR) AS bad_time
