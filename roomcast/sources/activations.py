@@ -32,7 +32,7 @@ def read_activations(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     """Read the raw log with its explicit schema (never inferred).
 
     ``fmt`` is ``"parquet"`` or ``"csv"`` (a headed CSV in the same column
-    order, as the original challenge shipped its log).
+    order).
     """
     reader = spark.read.schema(ACTIVATIONS_SCHEMA)
     if fmt == "csv":

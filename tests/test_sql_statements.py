@@ -5,7 +5,7 @@ import os
 import pytest
 
 from roomcast.plans import reports, reports_sql, requests, requests_sql, scoring, scoring_sql
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (reports.ingested_activations, reports_sql.INGEST_ACTIVATIONS_SQL),
