@@ -81,14 +81,9 @@ def ingest_activations(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     :func:`valid_events`; ``quarantine`` keeps the raw columns unchanged plus
     the ``reason`` the row was rejected.
     """
-    classified = classify_activations(raw)
-    typed = (classified.where(F.col("reason") == VALID)
-             .select(F.col("parsed_time").alias("time"),
-                     F.col("device_trimmed").alias("device"),
-                     "device_activated", "received_at"))
-    quarantine = (classified.where(F.col("reason") != VALID)
+    quarantine = (classify_activations(raw).where(F.col("reason") != VALID)
                   .select("time", "device", "device_activated", "received_at", "reason"))
-    return typed, quarantine
+    return valid_events(raw), quarantine
 
 
 def write_ingested(spark: SparkSession, source_path: str, typed_path: str,
