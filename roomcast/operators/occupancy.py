@@ -105,6 +105,26 @@ def room_daily_occupancy(room_hours: DataFrame) -> DataFrame:
             .withColumn("share", F.col("active_hours") / F.col("room_hours")))
 
 
+def device_silent_days(panel: DataFrame, origin: dt.date) -> DataFrame:
+    """Days inside each device's active span on which it never fired.
+
+    A day of the grid counts when the device has no occupied hour that day
+    but has one on an earlier and on a later day; such gaps point at a
+    sensor that stopped reporting rather than an empty room. The day totals
+    and the span window are per device, on the panel's own partitioning.
+    """
+    days = panel.groupBy("device", "day_num").agg(F.sum("is_active").alias("active_hours"))
+    span = Window.partitionBy("device")
+    active_day = F.when(F.col("active_hours") > 0, F.col("day_num"))
+    marked = days.select("device", "day_num", "active_hours",
+                         F.min(active_day).over(span).alias("first_day"),
+                         F.max(active_day).over(span).alias("last_day"))
+    return (marked.where((F.col("active_hours") == 0)
+                         & F.col("day_num").between(F.col("first_day"), F.col("last_day")))
+            .select("device", F.date_add(F.lit(origin), F.col("day_num")).alias("date"),
+                    "day_num"))
+
+
 def device_daily_span(events: DataFrame) -> DataFrame:
     """Per device and date: first and last firing, rows, distinct active hours.
 

@@ -141,6 +141,12 @@ def room_day_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     return occupancy.room_daily_occupancy(room_hour_occupancy(spark, base_dir))
 
 
+def silent_device_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a device went silent between its first and last active day."""
+    p, b, _ = panel_and_bounds(spark, base_dir)
+    return occupancy.device_silent_days(p, b.origin)
+
+
 def fleet_hour_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     p, b, _ = panel_and_bounds(spark, base_dir)
     return occupancy.fleet_hourly_occupancy(p, b.origin)

@@ -310,3 +310,11 @@ rh AS (
 SELECT room_id, CAST(hour_slot // 24 AS INTEGER) AS day_num, count(*) AS room_hours,
        CAST(sum(is_active) AS BIGINT) AS active_hours, sum(is_active) / count(*) AS share
 FROM rh GROUP BY 1, 2"""
+
+DEVICE_SILENT_DAYS_SQL = "WITH " + _panel() + """,
+days AS (SELECT device, day_num, sum(is_active) AS active_hours FROM panel GROUP BY 1, 2),
+span AS (SELECT device, min(day_num) AS first_day, max(day_num) AS last_day
+         FROM days WHERE active_hours > 0 GROUP BY device)
+SELECT d.device, CAST(g.origin + d.day_num AS DATE) AS date, d.day_num
+FROM days d JOIN span s ON s.device = d.device CROSS JOIN grid g
+WHERE d.active_hours = 0 AND d.day_num BETWEEN s.first_day AND s.last_day"""

@@ -50,6 +50,7 @@ CASES = [
     (scoring.run_threshold_metrics, scoring_sql.THRESHOLD_METRICS_SQL),
     (scoring.submission_quarantine, scoring_sql.SUBMISSION_QUARANTINE_SQL),
     (reports.room_day_occupancy, reports_sql.ROOM_DAILY_OCCUPANCY_SQL),
+    (reports.silent_device_days, reports_sql.DEVICE_SILENT_DAYS_SQL),
 ]
 
 
