@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from roomcast.llm.storage import stored
 
 LOCAL = "[A-Za-z0-9._%+-]"
-BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 # Kinds in the order of the output: a cheap test for texts that can match, and
 # the pattern. Possessive groups keep long runs linear. An e-mail match starts

@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 MEMO_ENTRIES = 1 << 18
+BATCH_ROWS = 1000
+SHORT = (2, 1)
 
 
 class PieceCodec:
@@ -42,6 +44,7 @@ class PieceCodec:
         for value, i in enumerate(self.byte_ids):
             if self.model.is_byte(i):
                 self.raw[i] = bytes([value])
+        self.endings = self._lengths_by_ending()
         self.packed = {p: np.int32(i).tobytes() for p, i in self.ids.items()}
         self.memo: dict[tuple[str, str], bool] = {}
         self.splits: dict[str, tuple[str, str] | None] = {}
@@ -49,6 +52,14 @@ class PieceCodec:
         self.segments: dict[str, bytes] = {}
         self.parts = self._independent_parts()
 
+    def _lengths_by_ending(self) -> dict[str, tuple[int, ...]]:
+        """For the last three characters, the lengths of pieces with that end, longest first."""
+        lengths: dict[str, set[int]] = {}
+        for piece in self.ids:
+            if len(piece) > 2:
+                lengths.setdefault(piece[-3:], set(SHORT)).add(len(piece))
+        return {end: tuple(sorted(found, reverse=True)) for end, found in lengths.items()}
+
     def _independent_parts(self) -> re.Pattern | None:
         """A pattern that cuts texts where no piece crosses, so that all paths meet there.
 
@@ -113,11 +124,14 @@ class PieceCodec:
 
     def _advance(self, text: str, last: list[str], base: int, stop: int) -> None:
         """Extend ``last`` up to boundary ``stop``, trying the longest pieces first."""
-        ids, memo, longest = self.ids, self.memo, self.longest
+        ids, memo, endings = self.ids, self.memo, self.endings
         for end in range(base + len(last), stop + 1):
-            for begin in range(max(0, end - longest), end):
+            for length in endings.get(text[max(0, end - 3):end], SHORT):
+                begin = end - length
+                if begin < 0:
+                    continue
                 piece = text[begin:end]
-                if piece in ids or begin == end - 1:
+                if length == 1 or piece in ids:
                     pair = last[begin - base], piece
                     possible = memo.get(pair)
                     if possible is None:
@@ -159,7 +173,13 @@ class PieceCodec:
         return out[::-1]
 
     def _packed(self, text: str) -> bytes:
-        return b"".join([self.packed.get(piece) or self._bytes(piece) for piece in self.stream(text)])
+        if len(text) <= 8 * self.longest:  # fits one window
+            last = [""]
+            self._advance(text, last, 0, len(text))
+            pieces = self._path(last, len(text))
+        else:
+            pieces = self.stream(text)
+        return b"".join([self.packed.get(piece) or self._bytes(piece) for piece in pieces])
 
     def _bytes(self, character: str) -> bytes:
         """The ids of a character that is no piece: one for each of its bytes."""
@@ -194,6 +214,12 @@ def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
         return file.read()
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
+
+
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id``, ``text`` and ``ids`` (array of int) for every row of ``docs``.
 
@@ -202,7 +228,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
-        for batch in batches:
+        for batch in _small(batches):
             rows = [codec.encode(t or "") for t in batch.column(1).to_pylist()]
             offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
             values = np.concatenate([*rows, np.empty(0, np.int32)])
@@ -223,7 +249,7 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
-        for batch in batches:
+        for batch in _small(batches):
             at = batch.schema.get_field_index("ids")
             texts = [codec.decode(np.asarray(i.values)) if i.is_valid else "" for i in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
