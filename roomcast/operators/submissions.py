@@ -177,7 +177,7 @@ def forecast_json(accepted: DataFrame) -> DataFrame:
     A group holds at most the 24 accepted hours of one submission and
     device, so collecting it is bounded.
     """
-    item = F.struct(F.date_format("time", "yyyy-MM-dd HH:mm:ss").alias("time"),
+    item = F.struct(F.substring(F.col("time").cast("string"), 1, 19).alias("time"),
                     F.col("activation_predicted").cast("int").alias("activation_predicted"))
     return (accepted.groupBy("submission_id", "device")
             .agg(F.array_sort(F.collect_list(item)).alias("items"))

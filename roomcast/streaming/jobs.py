@@ -27,10 +27,6 @@ from roomcast.streaming.sinks import read_appended, read_latest, write_batch
 # the live views.
 LATENESS = "24 hours"
 LATE_MICROS = 24 * 3600 * 1_000_000
-# Event-time watermark for state clean-up, on the event's hour: the lateness
-# plus two hours of slack, so a row that meets the lateness rule is never
-# dropped by it.
-WATERMARK = "26 hours"
 
 
 @dataclass(frozen=True)
@@ -53,18 +49,6 @@ def _on_time(events: DataFrame) -> DataFrame:
     return events.where(delay <= LATE_MICROS)
 
 
-def _hour_watermarked(events: DataFrame) -> DataFrame:
-    """Add the event's wall-clock ``hour`` and a watermark on it.
-
-    Watermarks need a zone-aware TIMESTAMP, so the hour is also carried as
-    ``hour_ts``; grouping by both keeps results zone-free while letting
-    Spark drop the state of hours behind the watermark.
-    """
-    hour = floor_hour("time")
-    return (events.withColumn("hour", hour).withColumn("hour_ts", hour.cast("timestamp"))
-            .withWatermark("hour_ts", WATERMARK))
-
-
 def _run(query_writer, available_now: bool) -> StreamingQuery:
     writer = query_writer.trigger(availableNow=True) if available_now else query_writer
     return writer.start()
@@ -96,23 +80,32 @@ def start_hourly_rollup(stream: DataFrame, paths: StreamPaths,
                         available_now: bool = True) -> StreamingQuery:
     """Keep per device and wall-clock hour the first and last firing, sum and count.
 
-    Too-late rows are dropped by the lateness rule; the aggregation state is
-    kept by Spark and emitted in update mode, and every batch's changed
-    hours go to a keyed change log.
+    Rows stored too late are dropped by the lateness rule alone. Every batch
+    appends its own partial roll-up, and :func:`hourly_rollup_table` merges
+    them. So there is no state to expire, and one event dated far ahead cannot
+    make the job drop the on-time rows that follow it.
     """
-    ev = _hour_watermarked(_on_time(valid_events(stream)))
-    agg = (ev.groupBy("device", "hour", "hour_ts")
-           .agg(F.min("time").alias("earliest_activation"),
-                F.max("time").alias("latest_activation"),
-                F.coalesce(F.sum("device_activated"), F.lit(0)).cast("bigint")
-                .alias("total_activations"),
-                F.count(F.lit(1)).alias("n_events"))
-           .drop("hour_ts"))
-    return _run(agg.writeStream.outputMode("update")
-                .foreachBatch(lambda b, i: write_batch(b, i, paths.output))
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(_hourly_parts(_on_time(valid_events(batch))), batch_id, paths.output)
+
+    return _run(stream.writeStream.foreachBatch(each)
                 .option("checkpointLocation", paths.checkpoint), available_now)
 
 
+def _hourly_parts(events: DataFrame) -> DataFrame:
+    return events.groupBy("device", floor_hour("time").alias("hour")).agg(
+        F.min("time").alias("earliest_activation"), F.max("time").alias("latest_activation"),
+        F.sum("device_activated").alias("total"), F.count(F.lit(1)).alias("n_events"))
+
+
+def _merged_hours(parts: DataFrame, *keys: str) -> DataFrame:
+    return parts.groupBy(*keys, "device", "hour").agg(
+        F.min("earliest_activation").alias("earliest_activation"),
+        F.max("latest_activation").alias("latest_activation"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total_activations"),
+        F.sum("n_events").alias("n_events"))
+
+
 def _with_slots(hours: DataFrame) -> tuple[DataFrame, GridBounds]:
     row = hours.agg(F.min("earliest_activation").alias("lo"),
                     F.max("latest_activation").alias("hi")).first()
@@ -124,7 +117,7 @@ def _with_slots(hours: DataFrame) -> tuple[DataFrame, GridBounds]:
 
 def hourly_rollup_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The current roll-up, slots counted from the origin of the hours stored."""
-    hours = read_latest(spark, paths.output, ["device", "hour"])
+    hours = _merged_hours(read_appended(spark, paths.output))
     with_slots, _ = _with_slots(hours)
     return with_slots.select("device", "hour_slot", "earliest_activation", "latest_activation",
                              "total_activations", "n_events")
@@ -144,25 +137,14 @@ def start_panel_upsert(stream: DataFrame, paths: StreamPaths,
     partials = f"{paths.checkpoint}/partials"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        ev = valid_events(batch)
-        part = (ev.groupBy("device", floor_hour("time").alias("hour"))
-                .agg(F.min("time").alias("earliest_activation"),
-                     F.max("time").alias("latest_activation"),
-                     F.sum("device_activated").alias("total"),
-                     F.count(F.lit(1)).alias("n_events"))
-                .withColumn("date", F.to_date("hour")))
+        part = _hourly_parts(valid_events(batch)).withColumn("date", F.to_date("hour"))
         part = part.persist()
         dates = [r["date"] for r in part.select("date").distinct().collect()]
         if dates:
             write_batch(part, batch_id, partials, partition_by=["date"])
             spark = batch.sparkSession
-            touched = (spark.read.parquet(partials).where(F.col("date").isin(dates))
-                       .groupBy("date", "device", "hour")
-                       .agg(F.min("earliest_activation").alias("earliest_activation"),
-                            F.max("latest_activation").alias("latest_activation"),
-                            F.coalesce(F.sum("total"), F.lit(0)).cast("bigint")
-                            .alias("total_activations"),
-                            F.sum("n_events").alias("n_events")))
+            touched = _merged_hours(spark.read.parquet(partials).where(F.col("date").isin(dates)),
+                                    "date")
             (touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("date").parquet(paths.output))
         part.unpersist()
@@ -185,21 +167,22 @@ def start_active_devices_per_hour(stream: DataFrame, paths: StreamPaths,
                                   available_now: bool = True) -> StreamingQuery:
     """Per event hour: events, and the devices behind them, kept per (hour, device).
 
-    Distinct counts are not incremental, so the state is one count per hour
-    and device; the per-hour figures are summed when read.
+    Distinct counts do not add up, so every batch appends its events per hour
+    and device, and :func:`active_devices_table` counts the devices when read.
     """
-    ev = _hour_watermarked(_on_time(valid_events(stream)))
-    agg = (ev.groupBy("hour", "hour_ts", "device")
-           .agg(F.count(F.lit(1)).alias("events")).drop("hour_ts"))
-    return _run(agg.writeStream.outputMode("update")
-                .foreachBatch(lambda b, i: write_batch(b, i, paths.output))
+    def each(batch: DataFrame, batch_id: int) -> None:
+        parts = (_on_time(valid_events(batch)).groupBy(floor_hour("time").alias("hour"), "device")
+                 .agg(F.count(F.lit(1)).alias("events")))
+        write_batch(parts, batch_id, paths.output)
+
+    return _run(stream.writeStream.foreachBatch(each)
                 .option("checkpointLocation", paths.checkpoint), available_now)
 
 
 def active_devices_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    latest = read_latest(spark, paths.output, ["hour", "device"])
-    return (latest.groupBy("hour")
-            .agg(F.count(F.lit(1)).alias("devices"), F.sum("events").cast("bigint").alias("events")))
+    return (read_appended(spark, paths.output).groupBy("hour")
+            .agg(F.countDistinct("device").alias("devices"),
+                 F.sum("events").cast("bigint").alias("events")))
 
 
 def start_latest_activity(stream: DataFrame, paths: StreamPaths,

@@ -127,3 +127,16 @@ def test_live_counts_and_latest_activity(spark, landed):
             devices, n = brute.get(hour, (set(), 0))
             brute[hour] = (devices | {r.device}, n + 1)
     assert got == {h: (len(d), n) for h, (d, n) in brute.items()}
+
+
+def test_an_event_dated_far_ahead_does_not_drop_later_rows(spark, landed):
+    _, landing, work = landed
+    rows = _arrivals()
+    rows.insert(5, ("2016-12-31 08:00:00", "device_9", 1, rows[5][3]))
+    _land(spark, landing, rows, 4)
+    on_time = jobs._on_time(valid_events(spark.createDataFrame(rows, ACTIVATIONS_SCHEMA))).count()
+    rollup, active = _paths(work, "ahead"), _paths(work, "ahead-active")
+    jobs.start_hourly_rollup(_stream(spark, landing), rollup).awaitTermination()
+    jobs.start_active_devices_per_hour(_stream(spark, landing), active).awaitTermination()
+    assert jobs.hourly_rollup_table(spark, rollup).agg(F.sum("n_events")).first()[0] == on_time
+    assert jobs.active_devices_table(spark, active).agg(F.sum("events")).first()[0] == on_time
