@@ -20,25 +20,28 @@ from roomcast.llm.components import connected_components
 from roomcast.llm.shingles import WordHasher, mix, shingle_set
 from roomcast.llm.storage import stored
 
-SIGNATURE = "doc_id long, set_id long, n_shingles long, left array<long>, right array<long>"
+SIGNATURE = ("doc_id long, set_id long, n_shingles long, sketch binary, "
+             "left array<long>, right array<long>")
 BLOCK = 4096
+LEADERS = 16
 
 
 def _seeds(count: int) -> np.ndarray:
     return mix(np.arange(1, count + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
 
 
-def band_hashes(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """Both collections of band hashes: an array of shape ``(2, bands)``."""
+def band_hashes(shingles: np.ndarray, bands: int, rows: int) -> tuple[np.ndarray, bytes]:
+    """Both collections of band hashes, of shape ``(2, bands)``, and a byte of each minimum."""
     seeds = _seeds(2 * bands * rows)
     least = np.full(len(seeds), np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), BLOCK):
         np.minimum(least, (shingles[start:start + BLOCK, None] * seeds).min(0), out=least)
+    sketch = (least >> np.uint64(24)).astype(np.uint8).tobytes()
     least = least.reshape(2, bands, rows)
     out = np.zeros((2, bands), np.uint64)
     for k in range(rows):
         out = mix(out + least[:, :, k])
-    return out
+    return out, sketch
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -52,6 +55,7 @@ def _signatures(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame
         hasher = WordHasher()
         for batch in batches:
             ids: list[int | None] = [None] * batch.num_rows
+            sketches: list[bytes | None] = [None] * batch.num_rows
             sizes = np.zeros(batch.num_rows, np.int64)
             hashes = np.zeros((2, batch.num_rows, bands), np.uint64)
             texts = batch.column(1).cast(pa.binary()).to_pylist()
@@ -60,12 +64,12 @@ def _signatures(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame
                 sizes[row] = len(shingles)
                 if len(shingles):
                     ids[row] = _set_id(shingles)
-                    hashes[:, row] = band_hashes(shingles, bands, rows)
+                    hashes[:, row], sketches[row] = band_hashes(shingles, bands, rows)
             offsets = np.arange(0, (batch.num_rows + 1) * bands, bands, dtype=np.int32)
             lists = [pa.ListArray.from_arrays(offsets, h.reshape(-1).view(np.int64)) for h in hashes]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.int64()),
-                                              pa.array(sizes), *lists],
-                                             ["doc_id", "set_id", "n_shingles", "left", "right"])
+                                              pa.array(sizes), pa.array(sketches, pa.binary()), *lists],
+                                             ["doc_id", "set_id", "n_shingles", "sketch", "left", "right"])
 
     return docs.mapInArrow(run, SIGNATURE)
 
@@ -103,18 +107,40 @@ def _linked(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long")
 
 
-def _partners(members: DataFrame) -> DataFrame:
-    """Pairs of each member with the foremost member of its cell, if of another component.
+def _partners(members: DataFrame, leaders: int) -> DataFrame:
+    """Pairs of each member with the foremost members of its cell, if of another component.
 
-    A cell gives one pair for each member at most, never all pairs.
+    A cell gives ``leaders`` pairs for each member at most, never all pairs.
     """
-    first = members.groupBy("key").agg(
+    slot = F.pmod(F.xxhash64("set_id"), F.lit(leaders)).alias("slot")
+    first = members.groupBy("key", slot).agg(
         F.max(F.struct("rank", F.col("set_id").alias("id"), "component")).alias("first"))
     return members.join(first, "key").where("component <> first.component").select(
         F.greatest("set_id", "first.id").alias("a"), F.least("set_id", "first.id").alias("b")
     ).distinct()
 
 
+def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose minima agree often enough for the wanted similarity.
+
+    The bound lies four standard deviations below it, so that only pairs go
+    which the full comparison would refuse.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8)
+                        .reshape(batch.num_rows, -1) for c in (2, 3))
+                share, count = percent / 100, x.shape[1]
+                least = count * share - 4 * (count * share * (1 - share)) ** 0.5
+                yield batch.select(["a", "b"]).filter(pa.array((x == y).sum(1) >= least))
+
+    left, right = (sketches.select(F.col("set_id").alias(end), F.col("sketch").alias(name))
+                   for end, name in (("a", "left"), ("b", "right")))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
+        run, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent: int = 80,
                     bands: int = 10, rows: int = 3) -> DataFrame:
     """Group the rows of ``docs(doc_id, text, ...)`` whose texts nearly agree.
@@ -126,9 +152,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     similarity of ``similarity_percent`` or more.
 
     Copies with equal sets are one node of the search, however many there are.
-    In each table cell, members are compared with the most central member of
-    another component, and this repeats until a pass finds no further link;
-    so work grows with the members of a cell, not with their pairs. With the
+    In each table cell, members are compared with the most central member and
+    then with a few members of other components, and this repeats until a pass
+    finds no further link; so work grows with the members of a cell, not with
+    their pairs. With the
     default bands a pair at exactly 0.8 meets with a probability of 0.998.
 
     Null and empty texts have no shingles and stay alone. A null ``doc_id``
@@ -139,8 +166,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text"))
     signed = stored(_signatures(texts, shingle_words, bands, rows), "signatures")
     sets = signed.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("left").alias("left"),
-        F.first("right").alias("right"))
+        F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"),
+        F.first("left").alias("left"), F.first("right").alias("right"))
     sets = stored(sets, "sets")
 
     keyed = (sets.select("set_id", "right", F.posexplode("left").alias("i", "x"))
@@ -149,12 +176,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     shared = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "cells")
     cells = stored(keyed.join(shared, "key"), "cell-members")
     central = cells.groupBy("set_id").agg(F.sum("n").alias("central"))
-    central = stored(central.join(sets.select("set_id", "doc_id"), "set_id"), "central")
+    central = stored(central.join(sets.select("set_id", "doc_id", "sketch"), "set_id"), "central")
     wanted = central.select("doc_id", "set_id")
     full = stored(_full_sets(texts.join(wanted, "doc_id").select("set_id", "text"), shingle_words),
                   "full-sets")
     members = cells.select("key", "set_id").join(central.select("set_id", "central"), "set_id")
-    components = _search(members, full, similarity_percent)
+    components = _search(members, central, full, similarity_percent)
 
     grouped = sets.select("set_id", "doc_id").join(components, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
@@ -165,15 +192,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _search(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def _search(members: DataFrame, sketches: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """``(set_id, component)`` of all linked sets; passes go on while they join components.
 
-    The first pass compares with the most central members of the cells, later
-    ones with members in an order that changes each time.
+    The first pass compares with the most central member of each cell, later
+    ones with ``LEADERS`` members, in an order that changes each time.
     """
     spark = members.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    tried = links
+    tried = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "set_id long, component long")
     left, right = (full.select(F.col("set_id").alias(end), F.col("shingles").alias(name))
                    for end, name in (("a", "left"), ("b", "right")))
@@ -182,11 +208,12 @@ def _search(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
         placed = members.join(components, "set_id", "left").withColumn(
             "component", F.coalesce("component", "set_id")).withColumn(
             "rank", F.col("central") if not turn else F.xxhash64("set_id", F.lit(turn)))
-        pairs = stored(_partners(placed).join(tried, ["a", "b"], "left_anti"), "pairs")
+        likely = _likely(_partners(placed, LEADERS if turn else 1), sketches, percent)
+        pairs = stored(likely.join(tried, ["a", "b"], "left_anti"), "pairs")
         both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
         found = stored(_linked(both, percent), "links")
         if found.isEmpty():
             return components
-        links, tried = links.union(found), tried.union(pairs)
-        components = connected_components(links).withColumnRenamed("node", "set_id")
+        tried = tried.union(pairs)
+        components = connected_components(found.union(components)).withColumnRenamed("node", "set_id")
         turn += 1
