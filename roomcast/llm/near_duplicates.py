@@ -23,7 +23,7 @@ from roomcast.llm.storage import stored
 SIGNATURE = ("doc_id long, set_id long, n_shingles long, sketch binary, "
              "left array<long>, right array<long>")
 BLOCK = 4096
-LEADERS = 16
+LEADERS = 8
 
 
 def _seeds(count: int) -> np.ndarray:
@@ -107,38 +107,39 @@ def _linked(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long")
 
 
-def _partners(members: DataFrame, leaders: int) -> DataFrame:
-    """Pairs of each member with the foremost members of its cell, if of another component.
+def _partners(members: DataFrame, leaders: int, percent: int) -> DataFrame:
+    """Likely pairs of each member with the foremost members of its cell, if of another component.
 
-    A cell gives ``leaders`` pairs for each member at most, never all pairs.
-    """
-    slot = F.pmod(F.xxhash64("set_id"), F.lit(leaders)).alias("slot")
-    first = members.groupBy("key", slot).agg(
-        F.max(F.struct("rank", F.col("set_id").alias("id"), "component")).alias("first"))
-    return members.join(first, "key").where("component <> first.component").select(
-        F.greatest("set_id", "first.id").alias("a"), F.least("set_id", "first.id").alias("b")
-    ).distinct()
-
-
-def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose minima agree often enough for the wanted similarity.
-
-    The bound lies four standard deviations below it, so that only pairs go
-    which the full comparison would refuse.
+    A member meets a list of at most ``leaders`` others, never all of its cell.
+    Pairs are likely if their minima agree often enough; the bound lies four
+    standard deviations below the wanted similarity, so that in effect only
+    pairs go which the full comparison would refuse.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8)
-                        .reshape(batch.num_rows, -1) for c in (2, 3))
-                share, count = percent / 100, x.shape[1]
-                least = count * share - 4 * (count * share * (1 - share)) ** 0.5
-                yield batch.select(["a", "b"]).filter(pa.array((x == y).sum(1) >= least))
-
-    left, right = (sketches.select(F.col("set_id").alias(end), F.col("sketch").alias(name))
-                   for end, name in (("a", "left"), ("b", "right")))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
-        run, "a long, b long")
+            if not batch.num_rows:
+                continue
+            lists = batch.column(2)
+            found = lists.flatten()
+            row = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
+            own, other = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(len(c), -1)
+                          for c in (batch.column(1), found.field("sketch")))
+            share, count = percent / 100, own.shape[1]
+            least = count * share - 4 * (count * share * (1 - share)) ** 0.5
+            near = (own[row] == other).sum(1) >= least
+            x, y = batch.column(0).to_numpy()[row][near], found.field("id").to_numpy()[near]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y))], ["a", "b"])
+
+    slot = F.pmod(F.xxhash64("set_id"), F.lit(leaders)).alias("slot")
+    first = members.groupBy("key", slot).agg(
+        F.max(F.struct("rank", F.col("set_id").alias("id"), F.col("component").alias("of"), "sketch"))
+        .alias("first"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    first = first.groupBy("key").agg(F.collect_list("first").alias("first"), F.min("lo").alias("lo"),
+                                     F.max("hi").alias("hi")).where("lo < hi").select("key", "first")
+    others = F.filter("first", lambda x: x["of"] != F.col("component"))
+    return (members.join(first, "key").select("set_id", "sketch", others.alias("others"))
+            .where(F.size("others") > 0).mapInArrow(run, "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent: int = 80,
@@ -180,8 +181,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     wanted = central.select("doc_id", "set_id")
     full = stored(_full_sets(texts.join(wanted, "doc_id").select("set_id", "text"), shingle_words),
                   "full-sets")
-    members = cells.select("key", "set_id").join(central.select("set_id", "central"), "set_id")
-    components = _search(members, central, full, similarity_percent)
+    members = cells.select("key", "set_id").join(central.select("set_id", "central", "sketch"), "set_id")
+    components = _search(members, full, similarity_percent)
 
     grouped = sets.select("set_id", "doc_id").join(components, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
@@ -192,7 +193,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _search(members: DataFrame, sketches: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def _search(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """``(set_id, component)`` of all linked sets; passes go on while they join components.
 
     The first pass compares with the most central member of each cell, later
@@ -208,7 +209,7 @@ def _search(members: DataFrame, sketches: DataFrame, full: DataFrame, percent: i
         placed = members.join(components, "set_id", "left").withColumn(
             "component", F.coalesce("component", "set_id")).withColumn(
             "rank", F.col("central") if not turn else F.xxhash64("set_id", F.lit(turn)))
-        likely = _likely(_partners(placed, LEADERS if turn else 1), sketches, percent)
+        likely = _partners(placed, LEADERS if turn else 1, percent)
         pairs = stored(likely.join(tried, ["a", "b"], "left_anti"), "pairs")
         both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
         found = stored(_linked(both, percent), "links")
