@@ -5,6 +5,10 @@ of one band from each collection is the key of one hash table. So
 ``bands * bands`` tables need only ``2 * bands`` band hashes, about the square
 root of what independent tables would cost. Documents that meet in a table are
 candidates; a link counts only once both full shingle sets have been compared.
+
+Members of a large cell are first compared with a few others, which joins most
+of them. Whatever is still apart then goes through an exact search: two linked
+sets must share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -24,6 +28,9 @@ SIGNATURE = ("doc_id long, set_id long, n_shingles long, sketch binary, "
              "left array<long>, right array<long>")
 BLOCK = 4096
 LEADERS = 8
+BITMAP = 2048
+LIST_ROWS = 128
+SAMPLED_SETS = 10_000
 
 
 def _seeds(count: int) -> np.ndarray:
@@ -110,7 +117,8 @@ def _linked(pairs: DataFrame, percent: int) -> DataFrame:
 def _partners(members: DataFrame, leaders: int, percent: int) -> DataFrame:
     """Likely pairs of each member with the foremost members of its cell, if of another component.
 
-    A member meets a list of at most ``leaders`` others, never all of its cell.
+    A member meets all others of a cell of up to ``LEADERS + 1``, and at most
+    ``leaders`` members of a larger one.
     Pairs are likely if their minima agree often enough; the bound lies four
     standard deviations below the wanted similarity, so that in effect only
     pairs go which the full comparison would refuse.
@@ -131,7 +139,8 @@ def _partners(members: DataFrame, leaders: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y))], ["a", "b"])
 
-    slot = F.pmod(F.xxhash64("set_id"), F.lit(leaders)).alias("slot")
+    slot = F.when(F.col("n") <= LEADERS + 1, F.col("set_id")).otherwise(
+        F.pmod(F.xxhash64("set_id"), F.lit(leaders))).alias("slot")
     first = members.groupBy("key", slot).agg(
         F.max(F.struct("rank", F.col("set_id").alias("id"), F.col("component").alias("of"), "sketch"))
         .alias("first"), F.min("component").alias("lo"), F.max("component").alias("hi"))
@@ -142,6 +151,92 @@ def _partners(members: DataFrame, leaders: int, percent: int) -> DataFrame:
             .where(F.size("others") > 0).mapInArrow(run, "a long, b long").distinct())
 
 
+def _common_shingles(full: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles in more than a thousandth of a bounded sample of the sets, sorted, and their counts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in batch.column(0):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.frombuffer(packed.as_buffer(), np.int64))], ["shingle"])
+
+    total = full.count()
+    step = total // SAMPLED_SETS + 1
+    sample = full.where(F.pmod(F.xxhash64("set_id"), F.lit(step)) == 0).select("shingles")
+    found = sample.mapInArrow(run, "shingle long").groupBy("shingle").agg(F.count("*").alias("n")).where(
+        F.col("n") > max(1, total // step // 1000)).toArrow()
+    shingles = found["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], found["n"].to_numpy()[order]
+
+
+def _rare_shingles(full: DataFrame, percent: int) -> DataFrame:
+    """``(set_id, size, bitmap, rare)``: what an exact search needs to know of each set.
+
+    Linked sets share at least ``percent`` of the shingles of either. So if all
+    are put in one order, the first of them, one more than may be missing,
+    cannot be disjoint. The order starts with rare ones to keep their lists short.
+    Each shingle flips one bit of the bitmap, so two bitmaps never differ in
+    more bits than the sets do in shingles.
+    """
+    common, counts = _common_shingles(full)
+    common, counts = np.append(common, np.uint64(2 ** 64 - 1)), np.append(counts, 0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, bitmaps, rare = [], [], []
+            for packed in batch.column(1):
+                shingles = np.frombuffer(packed.as_buffer(), np.uint64)
+                at = np.searchsorted(common, shingles)
+                order = np.argsort(np.where(common[at] == shingles, counts[at], 0), kind="stable")
+                may_miss = len(shingles) * (100 - percent) // 100
+                sizes.append(len(shingles))
+                rare.append(shingles[order[:may_miss + 1]].view(np.int64))
+                flips = np.bincount((shingles % np.uint64(BITMAP)).astype(np.int64), minlength=BITMAP)
+                bitmaps.append(np.packbits((flips & 1).astype(bool)).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(bitmaps, pa.binary()),
+                 pa.array(rare, pa.list_(pa.int64()))], ["set_id", "size", "bitmap", "rare"])
+
+    return full.select("set_id", "shingles").mapInArrow(
+        run, "set_id long, size long, bitmap binary, rare array<long>")
+
+
+def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``(a, b)`` of different components that share a rare shingle and may be linked.
+
+    ``sets`` has ``set_id, component, size, bitmap, rare``. The sets with a
+    shingle are cut into lists of about ``LIST_ROWS``, and lists are compared
+    as a whole, so pairs become rows only if sizes and bitmaps allow a link.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in zip(batch.column(0), batch.column(1), strict=True):
+                (a, of_a, n_a, bits_a), (b, of_b, n_b, bits_b) = (
+                    (*(x.values.field(k).to_numpy() for k in ("id", "of", "size")),
+                     np.frombuffer(b"".join(x.values.field("bitmap").to_pylist()), np.uint64
+                                   ).reshape(len(x.values), -1)) for x in pair)
+                least, most = np.minimum(n_a[:, None], n_b), np.maximum(n_a[:, None], n_b)
+                i, j = np.nonzero((of_a[:, None] != of_b) & (100 * least >= percent * most))
+                differ = np.bitwise_count(bits_a[i] ^ bits_b[j]).sum(1, dtype=np.int64)
+                near = (100 + percent) * differ <= (100 - percent) * (n_a[i] + n_b[j])
+                x, y = a[i[near]], b[j[near]]
+                if len(x):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y))], ["a", "b"])
+
+    keyed = sets.select("set_id", "component", F.explode("rare").alias("key"))
+    shared = stored(keyed.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+        .where("lo < hi").select("key", "n"), "shared-shingles")
+    part = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("n") / LIST_ROWS)).alias("part")
+    entry = F.struct(F.col("set_id").alias("id"), F.col("component").alias("of"), "size", "bitmap")
+    lists = stored(keyed.select("key", "set_id").join(shared, "key").join(sets.drop("rare"), "set_id").groupBy(
+        "key", part).agg(F.collect_list(entry).alias("list")), "shingle-lists")
+    one, other = (lists.select("key", F.col("part").alias(f"{x}_part"), F.col("list").alias(x)) for x in "xy")
+    return one.join(other, "key").where("x_part <= y_part").select("x", "y").mapInArrow(
+        run, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent: int = 80,
                     bands: int = 10, rows: int = 3) -> DataFrame:
     """Group the rows of ``docs(doc_id, text, ...)`` whose texts nearly agree.
@@ -153,11 +248,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     similarity of ``similarity_percent`` or more.
 
     Copies with equal sets are one node of the search, however many there are.
-    In each table cell, members are compared with the most central member and
-    then with a few members of other components, and this repeats until a pass
-    finds no further link; so work grows with the members of a cell, not with
-    their pairs. With the
-    default bands a pair at exactly 0.8 meets with a probability of 0.998.
+    Small table cells are compared whole. In larger ones, members are compared
+    with the most central member and then with a few members of other
+    components, until a pass finds no further link. The members of large cells
+    that are still apart then go through an exact search over their rarest
+    shingles, so no link in a cell is lost to its size. With the default bands a
+    pair at exactly 0.8 meets in a cell with a probability of 0.998.
 
     Null and empty texts have no shingles and stay alone. A null ``doc_id``
     never names a group unless all its documents have none. Rows that repeat a
@@ -181,7 +277,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     wanted = central.select("doc_id", "set_id")
     full = stored(_full_sets(texts.join(wanted, "doc_id").select("set_id", "text"), shingle_words),
                   "full-sets")
-    members = cells.select("key", "set_id").join(central.select("set_id", "central", "sketch"), "set_id")
+    members = cells.join(central.select("set_id", "central", "sketch"), "set_id")
     components = _search(members, full, similarity_percent)
 
     grouped = sets.select("set_id", "doc_id").join(components, "set_id", "left").withColumn(
@@ -194,27 +290,51 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
 
 
 def _search(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """``(set_id, component)`` of all linked sets; passes go on while they join components.
+    """``(set_id, component)`` of all linked sets.
 
-    The first pass compares with the most central member of each cell, later
-    ones with ``LEADERS`` members, in an order that changes each time.
+    The first pass compares small cells whole and the members of larger ones
+    with the most central one. Later passes compare the larger ones with
+    ``LEADERS`` members, in an order that changes each time, while that joins
+    components. The last pass finds every link that is left in them.
     """
     spark = members.sparkSession
     tried = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "set_id long, component long")
+    large = members.where(F.col("n") > LEADERS + 1)
     left, right = (full.select(F.col("set_id").alias(end), F.col("shingles").alias(name))
                    for end, name in (("a", "left"), ("b", "right")))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.join(components, "set_id", "left").withColumn(
+            "component", F.coalesce("component", "set_id"))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+        return stored(_linked(both, percent), "links")
+
+    def joined(found: DataFrame) -> DataFrame:
+        return connected_components(found.union(components)).withColumnRenamed("node", "set_id")
+
     turn = 0
     while True:
-        placed = members.join(components, "set_id", "left").withColumn(
-            "component", F.coalesce("component", "set_id")).withColumn(
-            "rank", F.col("central") if not turn else F.xxhash64("set_id", F.lit(turn)))
-        likely = _partners(placed, LEADERS if turn else 1, percent)
+        ranked = placed(large if turn else members).withColumn(
+            "rank", F.xxhash64("set_id", F.lit(turn)) if turn else F.col("central"))
+        likely = _partners(ranked, LEADERS if turn else 1, percent)
         pairs = stored(likely.join(tried, ["a", "b"], "left_anti"), "pairs")
-        both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-        found = stored(_linked(both, percent), "links")
-        if found.isEmpty():
-            return components
+        found = links(pairs)
+        if not found.isEmpty():
+            components = joined(found)
+        elif turn:
+            break
         tried = tried.union(pairs)
-        components = connected_components(found.union(components)).withColumnRenamed("node", "set_id")
         turn += 1
+
+    apart = placed(large.select("key", "set_id"))
+    mixed = apart.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    open_sets = stored(apart.join(mixed, "key", "left_semi").select("set_id", "component").distinct(), "open-sets")
+    if open_sets.isEmpty():
+        return components
+    open_full = stored(full.join(open_sets, "set_id", "left_semi"), "open-full-sets")
+    rare = stored(_rare_shingles(open_full, percent).join(open_sets, "set_id"), "rare-shingles")
+    found = links(stored(_possible_links(rare, percent).join(tried, ["a", "b"], "left_anti"), "pairs"))
+    return components if found.isEmpty() else joined(found)

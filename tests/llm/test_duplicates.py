@@ -56,6 +56,25 @@ def test_near_duplicates_match_brute_force(spark, size):
     assert all(r["kept"] == (i == want[i]) for i, r in got.items())
 
 
+def test_links_are_found_among_many_similar_texts_without_any(spark):
+    rng = random.Random(9)
+    page = words(77, 400)
+
+    def edited(text, changes):
+        text = list(text)
+        for at in rng.sample(range(0, 400, 5), changes):
+            text[at] = f"new{rng.random()}"
+        return text
+
+    singles = [edited(page, 7) for _ in range(400)]
+    texts = [" ".join(t) for t in singles + [edited(t, 7) for t in singles[:12]]]
+    sets = [shingles(t, 5) for t in texts]
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2)
+             if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts)).collect()}
+    assert len(links) >= 12 and got == components(range(len(texts)), links)
+
+
 @pytest.mark.parametrize("bucket_bytes", [2_000, 16 << 20])
 def test_exact_duplicates_match_brute_force(spark, bucket_bytes):
     texts = ODD + [" ".join(words(i % 40, 30 + i % 3)) + " " * (i % 5) for i in range(300)]
