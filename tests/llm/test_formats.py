@@ -95,6 +95,18 @@ def test_every_source_stays_within_one_block_of_its_share():
         assert all(abs(served[s] - (slot + 1) * n / 100) < 1 for s, n in shares.items())
 
 
+def test_shares_hold_to_the_end_of_a_long_mix(spark):
+    weights = {"large": 1 / 3, "rare": 0.0001} | {f"s{i}": (2 / 3 - 0.0001) / 18 for i in range(18)}
+    total = sum(weights.values())
+    served = dict.fromkeys(weights, 0)
+    for source, k, slot in block_schedule(weights, {s: int(60_000 * w) for s, w in weights.items()}):
+        assert k == served[source] and k - 1 < slot * weights[source] / total < k + 1
+        served[source] += 1
+    docs = documents(spark, ["t"] * 6000, ("a", *"b" * 999))
+    rows = mixed_order(docs, {"a": 1, "b": 2999}, block_rows=1).where("source = 'a'").collect()
+    assert len(rows) == 6 and all(r["block"] - 1 < r["slot"] / 3000 < r["block"] + 1 for r in rows)
+
+
 def test_mix_places_every_document_once(spark):
     docs = documents(spark, ["t"] * 900, ("a", "a", "a", None, "b", "c"))
     for bucket_rows in (50, 50_000):
