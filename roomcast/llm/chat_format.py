@@ -23,7 +23,8 @@ START, BREAK, END = "<|start|>", "\n", "<|end|>\n"
 CONTROL = r"(?=\||/?s>|</?SYS>>|/?INST\])"
 
 # Layouts as (field paths, turns). A turn is (role, path of its text), with a
-# role in brackets read from that path; "list" marks turns held in an array.
+# role in brackets read from that path; "list" marks turns held in an array,
+# which may be null, empty or hold nulls alone.
 LAYOUTS = [
     ({"role", "text"}, [("[role]", "text")]),
     ({"role", "content"}, [("[role]", "content")]),
@@ -37,19 +38,24 @@ LAYOUTS = [
     ({"instruction", "input", "output"}, [("user", "instruction+input"), ("assistant", "output")]),
     ({"system", "prompt", "response"},
      [("system", "system"), ("user", "prompt"), ("assistant", "response")]),
-    ({"messages[].role", "messages[].content"}, [("list", "messages", "role", "content")]),
-    ({"conversations[].from", "conversations[].value"}, [("list", "conversations", "from", "value")]),
+    *((paths, [("list", name, role, text)])
+      for name, role, text in (("messages", "role", "content"), ("conversations", "from", "value"))
+      for paths in ({f"{name}[].{role}", f"{name}[].{text}"}, {f"{name}[]"}, {name})),
 ]
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
 
 def field_paths(value: Any, path: str = "") -> set[str]:
-    """The paths of all non-null leaves; array positions are written ``[]``."""
-    if isinstance(value, dict):
+    """The paths of all leaves, null or not; array positions are written ``[]``.
+
+    Empty objects and arrays are leaves. So are null members of an array, if it has no others.
+    """
+    if value and isinstance(value, dict):
         return {p for k, v in value.items() for p in field_paths(v, f"{path}.{k}" if path else k)}
-    if isinstance(value, list):
-        return {p for v in value for p in field_paths(v, f"{path}[]")}
-    return {path} if value is not None and path else set()
+    if value and isinstance(value, list):
+        found = {p for v in value for p in field_paths(v, f"{path}[]")}
+        return found - {f"{path}[]"} or found
+    return {path} if path else set()
 
 
 def fingerprint(paths: set[str]) -> int:
@@ -61,7 +67,7 @@ MAPPINGS = {fingerprint(paths): turns for paths, turns in LAYOUTS}
 
 def turns_of(record: str | None) -> list[tuple[str, str]]:
     """``(role, text)`` of each turn in a JSON record; an unknown layout is a ValueError."""
-    value = json.loads(record or "{}")
+    value = json.loads(record or "{}") or {}
     paths = field_paths(value)
     mapping = MAPPINGS.get(fingerprint(paths))
     if mapping is None:
@@ -69,7 +75,7 @@ def turns_of(record: str | None) -> list[tuple[str, str]]:
     out = []
     for role, field, *keys in mapping:
         if role == "list":
-            out += [(m.get(keys[0]), m.get(keys[1])) for m in value[field]]
+            out += [((m or {}).get(keys[0]), (m or {}).get(keys[1])) for m in value[field] or []]
         else:
             texts = [value.get(name) for name in field.split("+")]
             out.append((value.get("role") if role == "[role]" else role, "\n".join(t for t in texts if t)))

@@ -5,7 +5,7 @@ import random
 import pytest
 import sentencepiece
 
-from roomcast.llm.chat_format import chat_digests, escape, format_chats, turns_of, unescape
+from roomcast.llm.chat_format import LAYOUTS, chat_digests, escape, format_chats, turns_of, unescape
 from roomcast.llm.mixing import block_schedule, mixed_order
 from roomcast.llm.page_text import extract_text
 from roomcast.llm.piece_codec import PieceCodec, decode_ids, encode_texts, read_model
@@ -25,6 +25,22 @@ def test_layouts_give_the_same_turns():
         turns_of('{"unknown": 1}')
 
 
+@pytest.mark.parametrize("empty", [None, ""])
+def test_every_layout_takes_null_and_empty_fields(empty):
+    for paths, turns in LAYOUTS:
+        if turns[0][0] == "list":
+            _, field, role, text = turns[0]
+            assert turns_of(json.dumps({field: [{role: "user", text: empty}, {role: empty, text: "a"}]})) == [
+                ("user", ""), ("", "a")]
+            assert turns_of(json.dumps({field: [{role: "user", text: empty}]})) == [("user", "")]
+            assert turns_of(json.dumps({field: [None]})) == [("", "")]
+            assert turns_of(json.dumps({field: empty and []})) == turns_of(json.dumps({field: []})) == []
+            continue
+        roles = ["" if role == "[role]" else role for role, _ in turns]
+        assert turns_of(json.dumps(dict.fromkeys(paths, empty))) == [(role, "") for role in roles]
+    assert turns_of(json.dumps({"prompt": "q", "response": empty})) == [("user", "q"), ("assistant", "")]
+
+
 def test_control_strings_are_escaped_and_restored():
     rng = random.Random(1)
     for _ in range(3000):
