@@ -35,6 +35,8 @@ ASIDE_NAMES = set("ad ads advert advertisement adverts advertising banner breadc
                   "comments consent cookie cookies disqus footer form menu modal nav navbar navigation "
                   "newsletter notice notices popup promo promoted related replies reply share sharing "
                   "sidebar social sponsor sponsored subscribe".split())
+# Elements that hold a page or its main text, whatever their names say.
+CONTENT = {"html", "body", "main", "article"}
 # An opening tag of the key closes an open element of the value.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -80,8 +82,8 @@ def parse(page: str) -> Node:
                 break
         names = re.findall(r"[a-z]+", " ".join("".join(m) for m in NAMES.findall(attributes)).lower())
         inside = any(n.tag in ("article", "main") for n in stack)
-        aside = tag in ASIDE or not ASIDE_NAMES.isdisjoint(names) or (
-            not inside and (tag == "header" or "header" in names))
+        aside = tag in ASIDE or tag not in CONTENT and (not ASIDE_NAMES.isdisjoint(names) or (
+            not inside and (tag == "header" or "header" in names)))
         node = Node(tag, ".".join([tag, *names]), aside)
         stack[-1].parts.append(node)
         if tag in RAW:
@@ -90,9 +92,35 @@ def parse(page: str) -> Node:
         elif tag not in VOID and not attributes.endswith("/"):
             stack.append(node)
     stack[-1].parts.append(page[at:])
+    _keep_wrappers(root)
     return root
 
 
+def _keep_wrappers(root: Node) -> None:
+    """Take back elements set aside by name that hold most of the page's text.
+
+    Where a page has an article or main element, they must hold it too.
+    """
+    named: list[tuple[Node, int, bool]] = []
+
+    def measure(node: Node) -> tuple[int, bool]:
+        size, content = 0, node.tag in ("article", "main")
+        for part in node.parts:
+            if isinstance(part, str):
+                size += len(part.strip())
+            elif part.tag not in ASIDE:
+                inner, holds = measure(part)
+                size, content = size + inner, content or holds
+        if node.aside:
+            named.append((node, size, content))
+        return size, content
+
+    total, marked = measure(root)
+    for node, size, content in named:
+        if 2 * size > total and content == marked:
+            node.aside = False
+
+
 def blocks(node: Node) -> list[str]:
     """The texts of all blocks below a node, without what stands aside."""
     out, line = [], []

@@ -7,7 +7,7 @@ import sentencepiece
 
 from roomcast.llm.chat_format import LAYOUTS, chat_digests, escape, format_chats, turns_of, unescape
 from roomcast.llm.mixing import block_schedule, mixed_order
-from roomcast.llm.page_text import extract_text
+from roomcast.llm.page_text import blocks, extract_text, parse
 from roomcast.llm.piece_codec import PieceCodec, decode_ids, encode_texts, read_model
 from tests.llm.helpers import ODD, SCHEMA, documents
 
@@ -82,6 +82,16 @@ def test_pages_keep_the_article_alone(spark):
     assert got[21]["text"] == got[22]["text"] == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar header-fixed'><article class='post comments-open'>{}</article></body>",
+    "<body><div class='share-layout'><main id='form'>{}</main></div><p>Tagline</p></body>",
+    "<body><div class='related-story'>{}</div><div class='ad'>Buy</div></body>"])
+def test_names_do_not_hide_the_main_text(page):
+    text = "A long enough story about nothing much"
+    found = blocks(parse(page.format(f"<h1>Title</h1><p>{text}</p><div class='comments'>First!</div>")))
+    assert found[:2] == ["Title", text] and not {"First!", "Buy"} & set(found)
+
+
 def test_pieces_equal_the_model_library(spark):
     model = read_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
