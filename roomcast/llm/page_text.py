@@ -200,15 +200,15 @@ def matched(a: list, b: list) -> tuple[int, list[tuple[list, list]]]:
     return total, pairs
 
 
-def content_region(page: list, other: list | None, share: float = 0.98) -> tuple[str, int]:
-    """The path of the deepest element that holds ``share`` of the varying text, and its length."""
+def content_region(page: list, other: list | None) -> tuple[str, int]:
+    """The path of the deepest element that holds all varying text, and the length of that text."""
     constant = {id(a) for a, b in (matched(page, other)[1] if other else []) if a[1:3] == b[1:3]}
 
     def varying(node: list) -> int:
         return (0 if id(node) in constant else node[2]) + sum(map(varying, node[3]))
 
     path, total = page[0], varying(page)
-    while inner := [c for c in page[3] if c[3] and total and varying(c) >= share * total]:
+    while inner := [c for c in page[3] if c[3] and total and varying(c) == total]:
         page = inner[0]
         path += "/" + page[0]
     return path, total
@@ -228,7 +228,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Each page is aligned with one of two example pages of its host; the region
     that holds most varying text over all pages of the host is its wrapper. All
     blocks in it are kept, one per line, but for menus, adverts, forms, comments
-    and the like. A page without that region, or alone on its host, uses its own.
+    and the like. A page whose varying text is not all in that region, or that is
+    alone on its host, uses its own.
 
     Null and empty pages give an empty text. Pages without a URL share a host.
     Only the examples' outlines, two per host, meet the pages of a host.
@@ -264,7 +265,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     other = F.when(F.col("page_id") == F.col("first_id"), F.when(F.col("first") != F.col("last"), F.col("last"))
                    ).otherwise(F.col("first"))
-    votes = source.join(trees, "host").select("host", "html", other.alias("other")).mapInArrow(
+    compared = source.join(trees, "host", "left").withColumn("other", other)
+    votes = compared.where("first is not null").select("host", "html", "other").mapInArrow(
         vote, "host string, region string, size long")
     regions = stored(votes.groupBy("host", "region").agg(F.sum("size").alias("size")).groupBy("host").agg(
         F.max_by("region", F.struct("size", "region")).alias("region")), "regions")
@@ -273,14 +275,19 @@ def extract_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for page, region in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                root = parse(page)
+                root = parse(page["html"])
+                tree = skeleton(root)
+                own, size = content_region(tree, json.loads(page["other"]) if page["other"] else None)
+                if size and not f"{own}/".startswith(f"{region}/"):
+                    region = own
                 found = text_at(root, region) if region else None
                 if found is None:
-                    found = text_at(root, content_region(skeleton(root), None)[0]) or []
+                    found = text_at(root, content_region(tree, None)[0]) or []
                 texts.append("\n".join(found))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                  pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    return source.join(regions, "host", "left").select("page_id", "url", "html", "region").mapInArrow(
+    page = F.struct("html", "other").alias("page")
+    return compared.join(regions, "host", "left").select("page_id", "url", page, "region").mapInArrow(
         extract, f"page_id {kind}, url string, text string, n_chars long")

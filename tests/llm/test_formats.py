@@ -82,6 +82,17 @@ def test_pages_keep_the_article_alone(spark):
     assert got[21]["text"] == got[22]["text"] == ""
 
 
+def test_pages_keep_headlines_and_text_in_other_places(spark):
+    def page(i):
+        text = f"<p>{f'long text {i} ' * 200}</p>"
+        body = f"<section>{text}</section>" if i == 5 else f"<article><h1>Title {i}</h1><div>{text}</div></article>"
+        return f"<html><body><nav>Menu</nav>{body}<article><p>About us</p></article></body></html>"
+    rows = [(i, f"http://h.example/{i}", page(i)) for i in range(10)]
+    for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        i = r["page_id"]
+        assert f"long text {i} long" in r["text"] and (i == 5 or r["text"].startswith(f"Title {i}\n"))
+
+
 @pytest.mark.parametrize("page", [
     "<body class='has-sidebar header-fixed'><article class='post comments-open'>{}</article></body>",
     "<body><div class='share-layout'><main id='form'>{}</main></div><p>Tagline</p></body>",
