@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomcast.llm.storage import stored
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     current = edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
                                            F.least("a", "b").alias("b")).distinct()
-    before, state = None, {}
+    before, state = None, ()
     while state != before:
         both = current.union(current.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("m"))
@@ -28,9 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Now "a" has only its own few minima as neighbours, so none is hot.
         smaller = large.groupBy("a").agg(F.min("m").alias("b"), F.collect_set("m").alias("all"))
         small = smaller.select(F.explode("all").alias("a"), "b").where("a > b")
-        seen = Observation()
-        current = stored(smaller.select("a", "b").union(small).distinct().observe(
-            seen, F.count("*").alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("x")), "edges")
-        before, state = state, seen.get
+        current = stored(smaller.select("a", "b").union(small).distinct(), "edges")
+        before, state = state, current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         current.select("b", "b").distinct())
