@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from roomcast.operators.features import feature_table
@@ -70,6 +71,15 @@ def test_forest_learns_planted_weekly_pattern(spark, planted_features):
     assert M.device_encoding(fitted) == ["device_1", "device_2"]
 
 
+def test_forest_predicts_in_a_session_that_has_observed_a_query(spark, planted_features):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    spec = M.ModelSpec(forest=M.ForestSpec(num_trees=3))
+    fitted = M.fit(planted_features.where("hour_slot >= 168"), spec)
+    assert seen.get == {"n": 3}
+    assert M.predict(fitted, planted_features, spec).count() == planted_features.count()
+
+
 def test_forecast_has_24_hours_per_device(spark):
     ev = events(spark, weekly_pattern_rows())
     f = forecast_at(ev, "2016-07-24 23:59:59")
