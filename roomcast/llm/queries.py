@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomcast.llm.exact_duplicates import exact_duplicates
+from roomcast.llm.filter_audit import audit_filters, text_failures
 from roomcast.llm.language_id import fit_languages, with_language
+from roomcast.llm.line_duplicates import drop_shared_lines
 from roomcast.llm.mixing import mixed_order
 from roomcast.llm.near_duplicates import near_duplicates
 from roomcast.llm.page_text import extract_text
@@ -75,3 +77,16 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every document holds personal data, or terms that reveal it."""
     return span_digests(find_personal_data(read_documents(spark, base_dir, "doc_id", "text")))
+
+
+def documents_without_shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many lines each document loses because others hold them, and a digest of the rest."""
+    kept = drop_shared_lines(read_documents(spark, base_dir, "doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five text filters removes in every order of them, by language."""
+    labels = spark.read.parquet(f"{base_dir.rstrip('/')}/labels.parquet")
+    failures = text_failures(read_documents(spark, base_dir, "doc_id", "text", "lang"), labels)
+    return audit_filters(failures, list("ABCDE"))
