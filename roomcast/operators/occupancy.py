@@ -179,3 +179,45 @@ def weekly_occupancy_outlook(tagged: DataFrame, origin: dt.date) -> DataFrame:
     return (out.where(F.col("type") == "predict")
             .select(slot_to_time("hour_slot", origin).alias("time"), "device",
                     "hour_of_week", "weekly_activation_rate", "weeks_seen"))
+
+
+def ventilation_hours(room_hours: DataFrame, origin: dt.date) -> DataFrame:
+    """Per room, weekday (Monday = 0) and hour of day: hours seen, hours occupied, and whether to ventilate.
+
+    Ventilation is off where the room was idle in more than half of the hours seen.
+    """
+    t = slot_to_time("hour_slot", origin)
+    return (room_hours.groupBy("room_id", F.weekday(t).alias("weekday"), F.hour(t).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("hours"), F.sum("is_active").alias("occupied"))
+            .withColumn("on", 2 * F.col("occupied") >= F.col("hours")))
+
+
+def ventilation_schedule(room_hours: DataFrame, origin: dt.date) -> DataFrame:
+    """The weekly ventilation schedule: one row per room, weekday and run of consecutive hours.
+
+    ``end_hour`` is the hour after the last one, at most 24; ``occupied_share`` is the
+    share of all hours seen in the run that were occupied. Rooms that are never on have no row.
+    """
+    place = F.row_number().over(Window.partitionBy("room_id", "weekday").orderBy("hour"))
+    runs = ventilation_hours(room_hours, origin).where("on").withColumn("run", F.col("hour") - place)
+    return (runs.groupBy("room_id", "weekday", "run")
+            .agg(F.min("hour").alias("start_hour"), (F.max("hour") + 1).alias("end_hour"),
+                 (F.sum("occupied") / F.sum("hours")).alias("occupied_share")).drop("run"))
+
+
+def ventilation_backtest(room_hours: DataFrame, origin: dt.date, first_slot: int) -> DataFrame:
+    """What a schedule made before ``first_slot`` saves and misses from then on, per room.
+
+    Hours of the week that the schedule has never seen count as off.
+    """
+    made = ventilation_hours(room_hours.where(F.col("hour_slot") < first_slot), origin)
+    t = slot_to_time("hour_slot", origin)
+    later = (room_hours.where(F.col("hour_slot") >= first_slot)
+             .select("room_id", "is_active", F.weekday(t).alias("weekday"), F.hour(t).alias("hour")))
+    judged = later.join(made.select("room_id", "weekday", "hour", "on"), ["room_id", "weekday", "hour"], "left")
+    on, occupied = F.coalesce("on", F.lit(False)), F.col("is_active") == 1
+    return (judged.groupBy("room_id")
+            .agg(F.count(F.lit(1)).alias("hours"), F.count_if(on).alias("on_hours"),
+                 F.count_if(occupied).alias("occupied_hours"), F.count_if(occupied & ~on).alias("missed_hours"),
+                 F.count_if(~occupied & on).alias("idle_on_hours"))
+            .withColumn("saved_share", 1 - F.col("on_hours") / F.col("hours")))

@@ -161,6 +161,10 @@ class HourlyLog:
     def devices(self) -> DataFrame:
         return self.hours.select("device").distinct()
 
+    def only(self, devices: DataFrame) -> HourlyLog:
+        """The hours of the given devices, over the grid of the whole log."""
+        return HourlyLog(self.hours.join(devices, "device", "left_semi"), self.bounds)
+
 
 def hourly_log(events: DataFrame, materialize: bool = True) -> HourlyLog:
     """Roll the events up to device-hours once and collect the grid bounds.

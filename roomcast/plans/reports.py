@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,9 +116,19 @@ def hour_of_week_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
     return explore.heatmap(p, "hour_of_week", "week_num", list(range(hi // 168 + 1)))
 
 
-def panel_head(spark: SparkSession, base_dir: str) -> DataFrame:
-    p, _, _ = panel_and_bounds(spark, base_dir)
-    return explore.head(p, ["device", "hour_slot"], 5)
+def day_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each device's occupancy as a matrix of hours of the day by days of the log."""
+    p, b, _ = panel_and_bounds(spark, base_dir)
+    _, hi = b.slot_range("cover")
+    return explore.heatmap(p, "hour_of_day", "day_num", list(range(hi // 24 + 1)))
+
+
+def panel_head(spark: SparkSession, base_dir: str, rows: int = 5) -> DataFrame:
+    """The panel's first rows by device and hour, built from the hours of the first devices alone."""
+    log = panel.hourly_log(events(spark, base_dir))
+    lo, hi = log.bounds.slot_range("cover")
+    first = explore.head(log.devices(), ["device"], -(-rows // (hi - lo + 1)))
+    return explore.head(panel.panel_of_log(log.only(first)), ["device", "hour_slot"], rows)
 
 
 def panel_sample(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,10 +142,14 @@ def building_day_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
                                               table(spark, base_dir, "rooms"))
 
 
-def room_hour_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
-    p, _, _ = panel_and_bounds(spark, base_dir)
+def _room_hours_and_origin(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dt.date]:
+    p, b, _ = panel_and_bounds(spark, base_dir)
     return occupancy.room_hourly_occupancy(p, table(spark, base_dir, "sensors"),
-                                           table(spark, base_dir, "rooms"))
+                                           table(spark, base_dir, "rooms")), b.origin
+
+
+def room_hour_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _room_hours_and_origin(spark, base_dir)[0]
 
 
 def room_day_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -141,6 +157,17 @@ def room_day_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     return occupancy.room_daily_occupancy(room_hour_occupancy(spark, base_dir))
 
 
+def ventilation_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When to ventilate each room in the week, from how often it was occupied."""
+    return occupancy.ventilation_schedule(*_room_hours_and_origin(spark, base_dir))
+
+
+def ventilation_backtest(spark: SparkSession, base_dir: str, first_day: str = "2025-06-24") -> DataFrame:
+    """Hours that a schedule made before ``first_day`` saves from then on, and occupied hours that it misses."""
+    room_hours, origin = _room_hours_and_origin(spark, base_dir)
+    return occupancy.ventilation_backtest(room_hours, origin, 24 * (dt.date.fromisoformat(first_day) - origin).days)
+
+
 def silent_device_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days on which a device went silent between its first and last active day."""
     p, b, _ = panel_and_bounds(spark, base_dir)

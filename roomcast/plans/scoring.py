@@ -6,18 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomcast.operators import metrics, panel, submissions
 from roomcast.plans.log import events, table
+from roomcast.session import scratch_dir
+from roomcast.sources.publish import publish
 
 
 def _subs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return table(spark, base_dir, "submissions"), table(spark, base_dir, "submitted_forecasts")
 
 
-def submission_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+def submission_checks(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Format checks per submission; the rejected rows are written to a quarantine table on the way."""
+    submission_quarantine(spark, base_dir, quarantine_path)
     return submissions.validate_submissions(*_subs(spark, base_dir))
 
 
-def submission_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return submissions.rejected_forecast_rows(*_subs(spark, base_dir))
+def _check_quarantine(rejected: DataFrame) -> None:
+    if not rejected.where("reason is null").isEmpty():
+        raise ValueError("a rejected row has no reason")
+
+
+def submission_quarantine(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """The rejected rows of all submissions with their reason, written as a table that replaces the last one.
+
+    Without ``quarantine_path`` the table goes to a new folder under ``spark.checkpoint.dir``.
+    """
+    path = quarantine_path or scratch_dir(spark, "quarantine")
+    rejected = submissions.rejected_forecast_rows(*_subs(spark, base_dir))
+    publish(spark, path, lambda staging: rejected.write.parquet(staging),
+            lambda staging: _check_quarantine(spark.read.parquet(staging)))
+    return spark.read.parquet(path)
 
 
 def scored_predictions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from roomcast.sources.activations import (
     classify_activations,
     valid_events,
 )
-from roomcast.streaming.sinks import read_appended, read_latest, write_batch
+from roomcast.streaming.sinks import latest_rows, read_appended, read_latest, write_batch, write_merging
 
 # Rows stored more than this long after their event time are too late for
 # the live views.
@@ -86,7 +86,7 @@ def start_hourly_rollup(stream: DataFrame, paths: StreamPaths,
     make the job drop the on-time rows that follow it.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_hourly_parts(_on_time(valid_events(batch))), batch_id, paths.output)
+        write_merging(_hourly_parts(_on_time(valid_events(batch))), batch_id, paths.output, _merged_parts)
 
     return _run(stream.writeStream.foreachBatch(each)
                 .option("checkpointLocation", paths.checkpoint), available_now)
@@ -98,12 +98,17 @@ def _hourly_parts(events: DataFrame) -> DataFrame:
         F.sum("device_activated").alias("total"), F.count(F.lit(1)).alias("n_events"))
 
 
-def _merged_hours(parts: DataFrame, *keys: str) -> DataFrame:
+def _merged_parts(parts: DataFrame, *keys: str) -> DataFrame:
     return parts.groupBy(*keys, "device", "hour").agg(
         F.min("earliest_activation").alias("earliest_activation"),
         F.max("latest_activation").alias("latest_activation"),
-        F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total_activations"),
-        F.sum("n_events").alias("n_events"))
+        F.sum("total").alias("total"), F.sum("n_events").alias("n_events"))
+
+
+def _merged_hours(parts: DataFrame, *keys: str) -> DataFrame:
+    total = F.coalesce("total", F.lit(0)).cast("bigint")
+    return _merged_parts(parts, *keys).select(
+        *keys, "device", "hour", "earliest_activation", "latest_activation", total.alias("total_activations"), "n_events")
 
 
 def _with_slots(hours: DataFrame) -> tuple[DataFrame, GridBounds]:
@@ -173,7 +178,8 @@ def start_active_devices_per_hour(stream: DataFrame, paths: StreamPaths,
     def each(batch: DataFrame, batch_id: int) -> None:
         parts = (_on_time(valid_events(batch)).groupBy(floor_hour("time").alias("hour"), "device")
                  .agg(F.count(F.lit(1)).alias("events")))
-        write_batch(parts, batch_id, paths.output)
+        write_merging(parts, batch_id, paths.output,
+                      lambda log: log.groupBy("hour", "device").agg(F.sum("events").alias("events")))
 
     return _run(stream.writeStream.foreachBatch(each)
                 .option("checkpointLocation", paths.checkpoint), available_now)
@@ -196,7 +202,8 @@ def start_latest_activity(stream: DataFrame, paths: StreamPaths,
            .agg(F.max("time").alias("last_event"), F.max("received_at").alias("last_received"),
                 F.count(F.lit(1)).alias("events")))
     return _run(agg.writeStream.outputMode("update")
-                .foreachBatch(lambda b, i: write_batch(b, i, paths.output))
+                .foreachBatch(lambda b, i: write_merging(
+                    b, i, paths.output, lambda log: latest_rows(log, ["device"])))
                 .option("checkpointLocation", paths.checkpoint), available_now)
 
 

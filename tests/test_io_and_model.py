@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from roomcast.operators.features import feature_table
+from roomcast.operators.history import DEVICE_RATE, feature_history
 from roomcast.operators.metrics import roc_auc
-from roomcast.operators.panel import hourly_panel
+from roomcast.operators.panel import hourly_log
 from roomcast.plans import model as M
 from roomcast.plans.forecasting import forecast_at, random_baseline
 from roomcast.sources.activations import read_activations, write_ingested
@@ -55,7 +55,7 @@ def test_csv_log_reader_uses_fixed_schema(spark, workdir):
 
 @pytest.fixture(scope="module")
 def planted_features(spark):
-    return feature_table(hourly_panel(events(spark, weekly_pattern_rows())))
+    return feature_history(hourly_log(events(spark, weekly_pattern_rows()))).table
 
 
 def test_forest_learns_planted_weekly_pattern(spark, planted_features):
@@ -68,7 +68,7 @@ def test_forest_learns_planted_weekly_pattern(spark, planted_features):
     auc = roc_auc(scored, label="is_active", score="p_active").first().auc
     assert acc >= 0.98 and auc >= 0.98
     assert scored.where((F.col("p_active") > 0.5) != (F.col("activation_predicted") == 1)).count() == 0
-    assert M.device_encoding(fitted) == ["device_1", "device_2"]
+    assert fitted.stages[-1].numFeatures == len(spec.inputs)
 
 
 def test_forest_predicts_in_a_session_that_has_observed_a_query(spark, planted_features):
@@ -80,6 +80,25 @@ def test_forest_predicts_in_a_session_that_has_observed_a_query(spark, planted_f
     assert M.predict(fitted, planted_features, spec).count() == planted_features.count()
 
 
+def test_training_rows_are_bounded_and_keep_their_mix(spark):
+    # Made-up rows of many devices, a quarter of them occupied.
+    rows = spark.range(60_000).select(
+        F.concat(F.lit("d"), (F.col("id") % 500).cast("string")).alias("device"), F.col("id").alias("hour_slot"),
+        (F.col("id") % 4 == 0).cast("int").alias("is_active"))
+    sample = M.training_sample(rows, 10_000)
+    n, share, devices = sample.agg(F.count("*"), F.avg("is_active"), F.count_distinct("device")).first()
+    assert abs(n - 10_000) < 400 and abs(share - .25) < .02 and devices == 500
+    assert M.training_sample(rows, 60_000).count() == 60_000
+
+
+def test_held_out_labels_do_not_reach_the_device_rate(spark):
+    rows = [("a", slot, slot % 2, slot % 3 != 0) for slot in range(30)]
+    df = spark.createDataFrame(rows, "device string, hour_slot long, is_active int, known boolean")
+    for row in M.with_device_rate(df, F.col("known")).collect():
+        earlier = [active for _, slot, active, known in rows if slot < row["hour_slot"] and known]
+        assert row[DEVICE_RATE] == (sum(earlier) / len(earlier) if earlier else None)
+
+
 def test_forecast_has_24_hours_per_device(spark):
     ev = events(spark, weekly_pattern_rows())
     f = forecast_at(ev, "2016-07-24 23:59:59")

@@ -60,7 +60,8 @@ def test_tagged_panel_cuts_history_at_the_horizon(spark):
     assert horizon.first_slot == 48
     assert tagged.where("type = 'predict'").where(F.col("is_active").isNotNull()).count() == 0
     with pytest.raises(M.EmptyTrainingSetError):
-        M.fit(feature_table(tagged).where("type = 'train' and hour_slot >= 168"), M.ModelSpec())
+        M.fit(M.with_device_rate(feature_table(tagged), F.lit(True)).where("type = 'train' and hour_slot >= 168"),
+              M.ModelSpec())
 
 
 def test_tagged_panel_strict_rule_on_exact_hour(spark):

@@ -6,6 +6,7 @@ from roomcast.operators.submissions import (
     rejected_forecast_rows,
     validate_submissions,
 )
+from roomcast.plans.scoring import submission_checks
 
 T0 = dt.datetime(2025, 6, 1, 0, 0)
 
@@ -63,3 +64,13 @@ def test_forecast_json_document(spark):
         '[{"time":"2025-06-01 00:00:00","activation_predicted":1},'
         '{"time":"2025-06-01 01:00:00","activation_predicted":0}]')
     assert doc[(1, "device_1")].hours == 2
+
+
+def test_quarantine_table_is_replaced_whole(spark, workdir):
+    subs, fc = _tables(spark)
+    subs.write.parquet(f"{workdir}/submissions.parquet")
+    fc.write.parquet(f"{workdir}/submitted_forecasts.parquet")
+    wanted = sorted(map(tuple, rejected_forecast_rows(subs, fc).collect()), key=repr)
+    for _ in range(2):
+        submission_checks(spark, workdir, f"{workdir}/quarantine")
+        assert sorted(map(tuple, spark.read.parquet(f"{workdir}/quarantine").collect()), key=repr) == wanted
