@@ -121,14 +121,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, sample_rows:
                 sample_chars: int = 50_000) -> ByteNetwork:
     """Train on a bounded sample of the labelled rows for which ``usable`` (on ``doc_id``) holds.
 
-    At most ``sample_rows`` texts of up to ``sample_chars`` characters reach the
-    driver; they are chosen by the hash of their id. Null labels and ids are
-    left out. With one label only, every text scores that label's share.
+    At most ``sample_rows`` labels are chosen, by the hash of their id, and only
+    their texts of up to ``sample_chars`` characters are looked up and reach the
+    driver. Null labels and ids are left out. With one label only, every text
+    scores that label's share.
     """
-    chosen = (labels.select("doc_id", "quality").where(usable & F.col("quality").isNotNull())
-              .join(docs.select("doc_id", "text").where(F.length("text") <= sample_chars), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("text", "quality"))
-    rows = chosen.collect()
+    chosen = (labels.select("doc_id", "quality").where(usable & F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    rows = docs.select("doc_id", "text").where(F.length("text") <= sample_chars).join(
+        F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").select("text", "quality").collect()
     return train([r["text"].encode() for r in rows], [int(r["quality"] > 0) for r in rows])
 
 
