@@ -277,8 +277,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     wanted = central.select("doc_id", "set_id")
     full = stored(_full_sets(texts.join(wanted, "doc_id").select("set_id", "text"), shingle_words),
                   "full-sets")
-    members = cells.join(central.select("set_id", "central", "sketch"), "set_id")
-    components = _search(members, full, similarity_percent)
+    components = _search(cells, central.select("set_id", "central", "sketch"), full, similarity_percent)
 
     grouped = sets.select("set_id", "doc_id").join(components, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
@@ -289,24 +288,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _search(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def _search(cells: DataFrame, central: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """``(set_id, component)`` of all linked sets.
 
     The first pass compares small cells whole and the members of larger ones
     with the most central one. Later passes compare the larger ones with
     ``LEADERS`` members, in an order that changes each time, while that joins
-    components. The last pass finds every link that is left in them.
+    components. Cells whose members are all of one component are left out from then on.
+    The last pass finds every link that is left in the others.
     """
-    spark = members.sparkSession
+    spark = cells.sparkSession
     tried = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "set_id long, component long")
-    large = members.where(F.col("n") > LEADERS + 1)
+    large = cells.where(F.col("n") > LEADERS + 1).select("key", "set_id", "n")
     left, right = (full.select(F.col("set_id").alias(end), F.col("shingles").alias(name))
                    for end, name in (("a", "left"), ("b", "right")))
 
-    def placed(rows: DataFrame) -> DataFrame:
-        return rows.join(components, "set_id", "left").withColumn(
+    def unsettled(rows: DataFrame) -> DataFrame:
+        placed = rows.select("key", "set_id", "n").join(components, "set_id", "left").withColumn(
             "component", F.coalesce("component", "set_id"))
+        mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+        return stored(placed.join(mixed.where("lo < hi"), "key", "left_semi"), "open-cells")
 
     def links(pairs: DataFrame) -> DataFrame:
         both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
@@ -315,9 +317,9 @@ def _search(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     def joined(found: DataFrame) -> DataFrame:
         return connected_components(found.union(components)).withColumnRenamed("node", "set_id")
 
-    turn = 0
+    turn, rows = 0, cells.withColumn("component", F.col("set_id"))
     while True:
-        ranked = placed(large if turn else members).withColumn(
+        ranked = rows.join(central, "set_id").withColumn(
             "rank", F.xxhash64("set_id", F.lit(turn)) if turn else F.col("central"))
         likely = _partners(ranked, LEADERS if turn else 1, percent)
         pairs = stored(likely.join(tried, ["a", "b"], "left_anti"), "pairs")
@@ -326,12 +328,11 @@ def _search(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
             components = joined(found)
         elif turn:
             break
+        large = unsettled(large)
         tried = tried.union(pairs)
-        turn += 1
+        turn, rows = turn + 1, large
 
-    apart = placed(large.select("key", "set_id"))
-    mixed = apart.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    open_sets = stored(apart.join(mixed, "key", "left_semi").select("set_id", "component").distinct(), "open-sets")
+    open_sets = stored(large.select("set_id", "component").distinct(), "open-sets")
     if open_sets.isEmpty():
         return components
     open_full = stored(full.join(open_sets, "set_id", "left_semi"), "open-full-sets")

@@ -1,21 +1,12 @@
-"""Intermediate tables, kept where every executor can read them."""
+"""The tables that the corpus operators read and write."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomcast.session import scratch_dir
+from roomcast.session import stored
 
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and read it back.
-
-    This cuts the lineage, survives lost executors, keeps column pruning, and
-    gives Spark the table's true size, by which it decides on broadcasts.
-    """
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["read_documents", "stored"]
 
 
 def read_documents(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
