@@ -47,8 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         "mixed_place").select(*[docs[c] for c in docs.columns])
 
 
-def _in_written_order(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` sorted by ``position``, the number of each row in the files it was written to.
+def _texts_with_position(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``position``, the number of each row in the files that ``docs`` was written to.
 
     Spark reads files by size, not by name, so the order of a sorted table has
     to be taken from the names of its files and the places of rows in them.
@@ -58,20 +58,22 @@ def _in_written_order(spark: SparkSession, docs: DataFrame) -> DataFrame:
     for file, rows in sorted(sizes, key=lambda r: (len(r["file"]), r["file"])):
         offsets.append((file, total))
         total += rows
-    files = spark.createDataFrame(offsets, "file string, offset long")
-    placed = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
-    return placed.join(F.broadcast(files), "file").withColumn("position", F.col("offset") + F.col("row")).select(
-        *docs.columns, "position").orderBy("position")
+    files = docs.sparkSession.createDataFrame(offsets, "file string, offset long")
+    rows = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"),
+                       F.col("_metadata.row_index").alias("row"))
+    return rows.join(F.broadcast(files), "file").select(
+        "doc_id", "text", (F.col("offset") + F.col("row")).alias("position"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of each document and its ``position`` in the mix, in that order.
 
-    ``docs`` must come from the Parquet files of the mix, which hold the order.
+    ``docs`` must come from the Parquet files of the mix, which hold the order. Texts are
+    encoded where they lie, and only their ids are sorted.
     """
     key = F.struct("doc_id", "position").alias("doc_id")
-    return encode_texts(_in_written_order(spark, docs).select(key, "text"), read_model()).select(
-        "doc_id.doc_id", "doc_id.position", "ids")
+    encoded = encode_texts(_texts_with_position(docs).select(key, "text"), read_model())
+    return encoded.select("doc_id.doc_id", "doc_id.position", "ids").orderBy("position")
 
 
 STAGES = [
