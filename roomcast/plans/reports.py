@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomcast.functions.timeslots import hour_slot
-from roomcast.operators import approx, explore, features, log_quality, occupancy, panel
+from roomcast.operators import approx, explore, features, log_quality, occupancy, outages, panel
 from roomcast.plans.log import events, log_feature_table, panel_and_bounds, raw_log, table
 from roomcast.sources.activations import ingest_activations
 
@@ -168,6 +168,12 @@ def ventilation_backtest(spark: SparkSession, base_dir: str, first_day: str = "2
     return occupancy.ventilation_backtest(room_hours, origin, 24 * (dt.date.fromisoformat(first_day) - origin).days)
 
 
+def sensor_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each registered sensor sent neither a heartbeat nor a firing, and its battery before that."""
+    return outages.sensor_outages(table(spark, base_dir, "heartbeats"), panel.rollup_hours(events(spark, base_dir)),
+                                  table(spark, base_dir, "sensors"))
+
+
 def silent_device_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days on which a device went silent between its first and last active day."""
     p, b, _ = panel_and_bounds(spark, base_dir)

@@ -53,6 +53,12 @@ SCORED_HOURS_SCHEMA = T.StructType([
     T.StructField("score", T.DoubleType()),
 ])
 
+HEARTBEATS_SCHEMA = T.StructType([
+    T.StructField("device", T.StringType()),
+    T.StructField("sent_at", T.TimestampNTZType()),
+    T.StructField("battery_percent", T.IntegerType()),
+])
+
 SCHEMAS = {
     "rooms": ROOMS_SCHEMA,
     "sensors": SENSORS_SCHEMA,
@@ -60,6 +66,7 @@ SCHEMAS = {
     "submissions": SUBMISSIONS_SCHEMA,
     "submitted_forecasts": SUBMITTED_FORECASTS_SCHEMA,
     "scored_hours": SCORED_HOURS_SCHEMA,
+    "heartbeats": HEARTBEATS_SCHEMA,
 }
 
 
