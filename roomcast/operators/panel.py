@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomcast.functions.timeslots import floor_hour, hour_slot, ntz_literal, slot_calendar
+from roomcast.session import stored
 
 GRID_RULES = ("cover", "span", "midnight")
 
@@ -169,14 +170,12 @@ class HourlyLog:
 def hourly_log(events: DataFrame, materialize: bool = True) -> HourlyLog:
     """Roll the events up to device-hours once and collect the grid bounds.
 
-    With ``materialize`` the roll-up is checkpointed (eagerly written to the
-    session's checkpoint folder), cutting its lineage back to the raw log.
+    With ``materialize`` the roll-up is stored, which cuts its lineage back to the raw
+    log and lets each reader take only the columns it needs.
     """
     hours = rollup_hours(events)
     if materialize:
-        from roomcast.session import checkpoint_root
-        checkpoint_root(hours.sparkSession)
-        hours = hours.checkpoint(eager=True)
+        hours = stored(hours, "hours")
     row = hours.agg(F.min("earliest_activation").alias("lo"),
                     F.max("latest_activation").alias("hi")).first()
     if row is None or row["lo"] is None:

@@ -65,12 +65,20 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/roomcast-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def drop_at_exit(spark: SparkSession, path: str) -> None:
+    """Let a scratch folder that this run has made disappear with the session's JVM."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and read it back.
 
     This cuts the lineage, survives lost executors, keeps column pruning, and
-    gives Spark the table's true size, by which it decides on broadcasts.
+    gives Spark the table's true size, by which it decides on broadcasts. The
+    table lasts as long as the session.
     """
     path = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
+    drop_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
