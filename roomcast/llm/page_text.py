@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from roomcast.llm.storage import stored
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>",
+# Outside quotes no tag goes past the next "<", so tags that are never closed cost no more than their length.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)>",
                    re.DOTALL)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
@@ -37,6 +39,11 @@ ASIDE_NAMES = set("ad ads advert advertisement adverts advertising banner breadc
                   "sidebar social sponsor sponsored subscribe".split())
 # Elements that hold a page or its main text, whatever their names say.
 CONTENT = {"html", "body", "main", "article"}
+# Named asides that stay out however long they are, unless the name only describes a state, as in "has-comments".
+FIRM_NAMES = set("ad ads advert advertisement adverts advertising comment comments disqus form replies reply".split())
+STATES = set("closed enabled has no open with without".split())
+# Elements below this depth lie flat in their ancestor; real pages do not get there.
+MAX_DEPTH = 200
 # An opening tag of the key closes an open element of the value.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -51,6 +58,7 @@ class Node:
     tag: str
     label: str
     aside: bool = False
+    firm: bool = False
     parts: list = field(default_factory=list)
 
 
@@ -58,6 +66,7 @@ def parse(page: str) -> Node:
     """A DOM tree of an HTML page, lenient towards tags left open or closed twice."""
     root = Node("", "")
     stack, at = [root], 0
+    flat: Counter[str] = Counter()
     while match := TOKEN.search(page, at):
         if match.start() > at:
             stack[-1].parts.append(page[at:match.start()])
@@ -65,6 +74,9 @@ def parse(page: str) -> Node:
         closing, tag, attributes = match.group(1), (match.group(2) or "").lower(), match.group(3)
         if not tag:
             continue
+        if closing and flat[tag]:
+            flat[tag] -= 1
+            continue
         if closing:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
@@ -84,20 +96,25 @@ def parse(page: str) -> Node:
         inside = any(n.tag in ("article", "main") for n in stack)
         aside = tag in ASIDE or tag not in CONTENT and (not ASIDE_NAMES.isdisjoint(names) or (
             not inside and (tag == "header" or "header" in names)))
-        node = Node(tag, ".".join([tag, *names]), aside)
+        firm = not FIRM_NAMES.isdisjoint(names) and STATES.isdisjoint(names)
+        node = Node(tag, ".".join([tag, *names]), aside, firm)
         stack[-1].parts.append(node)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
-        elif tag not in VOID and not attributes.endswith("/"):
+        elif tag in VOID or attributes.endswith("/"):
+            continue
+        elif len(stack) < MAX_DEPTH or aside and not any(n.aside for n in stack):
             stack.append(node)
+        else:
+            flat[tag] += 1
     stack[-1].parts.append(page[at:])
     _keep_wrappers(root)
     return root
 
 
 def _keep_wrappers(root: Node) -> None:
-    """Take back elements set aside by name that hold most of the page's text.
+    """Take back elements set aside by name that hold most of the page's text, but no comments, adverts or forms.
 
     Where a page has an article or main element, they must hold it too.
     """
@@ -117,7 +134,7 @@ def _keep_wrappers(root: Node) -> None:
 
     total, marked = measure(root)
     for node, size, content in named:
-        if 2 * size > total and content == marked:
+        if 2 * size > total and content == marked and not node.firm:
             node.aside = False
 
 

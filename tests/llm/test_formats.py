@@ -1,13 +1,14 @@
 import hashlib
 import json
 import random
+import time
 
 import pytest
 import sentencepiece
 
 from roomcast.llm.chat_format import LAYOUTS, chat_digests, escape, format_chats, turns_of, unescape
 from roomcast.llm.mixing import block_schedule, mixed_order
-from roomcast.llm.page_text import blocks, extract_text, parse
+from roomcast.llm.page_text import blocks, extract_text, parse, skeleton
 from roomcast.llm.piece_codec import PieceCodec, decode_ids, encode_texts, read_model
 from tests.llm.helpers import ODD, SCHEMA, documents
 
@@ -154,3 +155,23 @@ def test_mix_places_every_document_once(spark):
         early = [s for _, s in blocks[:30]]
         assert abs(early.count("c") - 2 * early.count("b")) <= 2
     assert mixed_order(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("page", [
+    "<font>" * 100_000 + "text", "<div>" * 50_000 + "text" + "</div>" * 50_000, "<a " * 300_000 + "<p>text</p>",
+    "<!x " * 300_000 + "<p>text</p>", "<a \"" * 300_000 + "\"><p>text</p>", "<div class='ad'>" * 30_000 + "</div>" * 30_000 + "text"])
+def test_broken_pages_end_quickly(page):
+    # Made-up pages with tags that are never closed or nest very deeply.
+    start = time.monotonic()
+    tree = parse(page)
+    skeleton(tree)
+    assert blocks(tree)[-1].endswith("text") and time.monotonic() - start < 10
+
+
+def test_long_comments_are_no_main_text(spark):
+    # Made-up pages without an article element, whose comments are longer than the story.
+    rows = [(i, f"http://h.example/{i}", f"<body><div class='story'><p>story {i} in a few words</p></div>"
+             f"<div class='comments'><p>{f'opinion {i} ' * 60}</p></div></body>") for i in range(6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extract_text(pages).collect()} == {
+        i: f"story {i} in a few words" for i in range(6)}
