@@ -47,11 +47,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         "mixed_place").select(*[docs[c] for c in docs.columns])
 
 
-def _texts_with_position(docs: DataFrame) -> DataFrame:
+def _texts_with_position(docs: DataFrame) -> tuple[DataFrame, int]:
     """``doc_id``, ``text`` and ``position``, the number of each row in the files that ``docs`` was written to.
 
     Spark reads files by size, not by name, so the order of a sorted table has
     to be taken from the names of its files and the places of rows in them.
+    Also returns the number of rows.
     """
     sizes = docs.groupBy(F.col("_metadata.file_name").alias("file")).count().collect()
     offsets, total = [], 0
@@ -62,18 +63,22 @@ def _texts_with_position(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"),
                        F.col("_metadata.row_index").alias("row"))
     return rows.join(F.broadcast(files), "file").select(
-        "doc_id", "text", (F.col("offset") + F.col("row")).alias("position"))
+        "doc_id", "text", (F.col("offset") + F.col("row")).alias("position")), total
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of each document and its ``position`` in the mix, in that order.
 
     ``docs`` must come from the Parquet files of the mix, which hold the order. Texts are
-    encoded where they lie, and only their ids are sorted.
+    encoded where they lie, and only their ids move. As positions have no gaps, each row's
+    partition follows from its position; a plain sort would encode twice, to sample the order first.
     """
+    texts, total = _texts_with_position(docs)
     key = F.struct("doc_id", "position").alias("doc_id")
-    encoded = encode_texts(_texts_with_position(docs).select(key, "text"), read_model())
-    return encoded.select("doc_id.doc_id", "doc_id.position", "ids").orderBy("position")
+    encoded = encode_texts(texts.select(key, "text"), read_model()).select("doc_id.doc_id", "doc_id.position", "ids")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = F.floor(F.col("position") * parts / max(total, 1)).cast("int")
+    return encoded.repartitionById(parts, part).sortWithinPartitions("position")
 
 
 STAGES = [
