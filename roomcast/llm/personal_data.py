@@ -109,8 +109,8 @@ def revealing_terms(docs: DataFrame, found: DataFrame, threshold: float, min_con
         "entity").agg(F.count("*").alias("n_entity"))
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("term"))
-    terms = words.join(together.select("term").distinct(), "term").groupBy("term").agg(
-        F.count("*").alias("n_term"))
+    terms = words.groupBy("term").agg(F.count("*").alias("n_term")).join(
+        together.select("term").distinct(), "term", "left_semi")
     total = docs.count()
     known = F.log2(F.lit(total) / F.col("n_entity"))
     shared = F.log2(F.col("both") * total / (F.col("n_term") * F.col("n_entity")))
