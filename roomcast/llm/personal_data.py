@@ -77,77 +77,92 @@ def _base_spans(text: Column, kind: str) -> Column:
                   ).otherwise(F.array().cast(SPAN))
 
 
-def _company(text: Column, span: Column, window: int) -> Column:
-    """The distinct words, in lower case, within ``window`` words of a span on either side."""
-    def words(part: Column) -> Column:
-        return F.regexp_extract_all(F.lower(part), F.lit(r"(?<!\S)\p{L}{3,}(?=[.,;:!?]?(?!\S))"), F.lit(0))
-
-    reach = 20 * window
-    before = words(F.substring(text, F.greatest(span["start"] - reach, F.lit(0)) + 1,
-                               F.least(span["start"], F.lit(reach))))
-    after = words(F.substring(text, span["end"] + 1, F.lit(reach)))
-    return F.array_distinct(F.concat(
-        F.slice(before, F.greatest(F.size(before) - window, F.lit(0)) + 1, window),
-        F.slice(after, 1, window)))
-
-
-def revealing_terms(docs: DataFrame, found: DataFrame, threshold: float, min_contexts: int
-                    ) -> DataFrame:
-    """``(entity, term)`` pairs whose mutual information exceeds the disclosure threshold.
-
-    ``found`` has ``doc_key, entity, company``. Documents are counted over the
-    whole corpus. A pair needs ``min_contexts`` different surroundings, so that
-    copies of one passage, in which every word meets the entity, prove nothing.
-    """
-    context = F.xxhash64("company")
-    pairs = found.select("doc_key", "entity", context.alias("context"), F.explode("company").alias("term"))
-    # Contexts are deduplicated before they are counted, which keeps hot entities spread.
-    together = stored(pairs.groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
-                      .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("both"))
-                      .where(F.col("contexts") >= min_contexts), "company")
-    entities = found.join(together.select("entity").distinct(), "entity", "left_semi").groupBy(
-        "entity").agg(F.count("*").alias("n_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("term"))
-    terms = words.groupBy("term").agg(F.count("*").alias("n_term")).join(
-        together.select("term").distinct(), "term", "left_semi")
-    total = docs.count()
-    known = F.log2(F.lit(total) / F.col("n_entity"))
-    shared = F.log2(F.col("both") * total / (F.col("n_term") * F.col("n_entity")))
-    return together.join(entities, "entity").join(terms, "term").where(
-        (shared > 0) & (shared >= threshold * known)).select("entity", "term")
+def _free_words(text: Column) -> Column:
+    """The distinct words of three letters or more, in lower case, that stand between white space."""
+    return F.array_distinct(F.regexp_extract_all(
+        F.lower(text), F.lit(r"(?<!\S)\p{L}{3,}(?=[.,;:!?]?(?!\S))"), F.lit(0)))
+
+
+def _alike(rows: DataFrame, name: str) -> DataFrame:
+    """``text_key, <name>`` with ``<name>_texts``, how many texts hold it, and ``<name>_set``, the same for equal sets of texts."""
+    sets = rows.groupBy(name).agg(F.count("*").alias(f"{name}_texts"),
+                                  F.bit_xor(F.xxhash64("text_key")).alias(f"{name}_set"))
+    return sets.withColumn(f"{name}_set", F.xxhash64(f"{name}_set", f"{name}_texts"))
+
 
+def revealing_terms(docs: DataFrame, held: DataFrame, threshold: float, prior: float) -> DataFrame:
+    """``text_key, term`` for the terms of a text that give away an entity of the same text.
 
-def find_personal_data(docs: DataFrame, threshold: float = 0.8, min_contexts: int = 3,
-                       window: int = 5) -> DataFrame:
+    ``held(text_key, entities, words)`` has one row for each different text
+    with an entity. With ``p`` the share of documents that hold the entity, a
+    term's mutual information with it is the logarithm of ``p(entity | term) / p``,
+    and the entity's own information is that of ``1 / p``. The conditional share
+    counts ``prior`` more documents with the term in which the entity is as rare as
+    everywhere. So a single meeting says less than many.
+
+    Entities found in the same texts are judged once, and so are terms. That
+    keeps long texts full of addresses and rare words from pairing all of them.
+    """
+    total = docs.count()
+    counts = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
+        F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("term")).groupBy("term").agg(
+        F.count("*").alias("all_texts"))
+    words = held.select("text_key", F.explode("words").alias("term"))
+    entities = held.select("text_key", F.explode("entities").alias("entity"))
+
+    # Copies of a text with an entity count once, so they leave the total as well.
+    copies = held.where("copies > 1").select(F.explode("words").alias("term"), "copies").groupBy("term").agg(
+        F.sum(F.col("copies") - 1).alias("repeated"))
+    seen = F.col("all_texts") - F.coalesce("repeated", F.lit(0)) + prior
+    # No entity is rarer than one document, which bounds what a term has to reach.
+    least = max(total, 1) ** (threshold - 1)
+    terms = stored(_alike(words, "term").join(counts, "term").join(copies, "term", "left").withColumn(
+        "seen", seen).where(F.col("term_texts") + prior >= least * F.col("seen")).select(
+        "term", F.xxhash64("term_set", "seen").alias("term_set"), "seen"), "rare-terms")
+    of_text = stored(words.join(terms, "term"), "terms-of-texts")
+    entity_sets = entities.join(_alike(entities, "entity"), "entity").select(
+        "text_key", "entity_set", "entity_texts").distinct()
+    met = stored(entity_sets.join(of_text.select("text_key", "term_set", "seen").distinct(), "text_key"), "company")
+
+    share = F.col("entity_texts") / F.lit(max(total, 1))
+    given = (F.col("both") + prior * share) / F.col("seen")
+    revealing = met.groupBy("entity_set", "entity_texts", "term_set", "seen").agg(F.count("*").alias("both")).where(
+        (given > share) & (F.log2(given / share) >= -threshold * F.log2(share)))
+    told = met.join(revealing.select("entity_set", "term_set"), ["entity_set", "term_set"], "left_semi")
+    return of_text.join(told.select("text_key", "term_set").distinct(), ["text_key", "term_set"]).select(
+        "text_key", "term")
+
+
+def find_personal_data(docs: DataFrame, threshold: float = 0.8, prior: float = 1.0) -> DataFrame:
     """Spans of personal data in every row of ``docs(doc_id, text, ...)``.
 
     Returns ``doc_id``, one array of spans for each of ``email``, ``ip``,
     ``card`` and ``phone``, and ``term``: the places of terms that reveal an
-    entity of the same document. A term reveals it if the two share at least
-    ``threshold`` of the entity's information, judged from the ``window`` words
-    around it. Spans have ``start``, ``end`` (exclusive, in characters) and ``value``.
-
-    Whole texts are searched. Null and empty texts have no spans. Rows that
-    repeat a ``doc_id`` get the revealing terms of all of them. Further columns
-    are ignored.
+    entity of the same text. A term reveals it if the two share at least
+    ``threshold`` of the entity's information, judged from all documents; see
+    :func:`revealing_terms` for ``prior``. Above a threshold of 1 there are no such
+    terms. Spans have ``start``, ``end`` (exclusive, in characters) and ``value``.
+
+    Whole texts are searched. Null and empty texts have no spans. Rows are
+    judged by their text alone, so repeated ids do not matter. Further columns
+    are ignored. An empty table gives an empty result.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    base = texts.select("doc_id", "text", *[_base_spans(F.col("text"), k).alias(k) for k in PATTERNS])
-    spans = F.concat(*PATTERNS)
-    near = F.transform(spans, lambda s: F.struct(
-        F.lower(s["value"]).alias("entity"), _company(F.col("text"), s, window).alias("company")))
-    base = stored(base.select("doc_id", *PATTERNS, near.alias("near")), "patterns")
-
-    found = base.select(F.col("doc_id").alias("doc_key"), F.explode("near").alias("x")).select(
-        "doc_key", "x.entity", "x.company")
-    revealing = stored(revealing_terms(texts, found, threshold, min_contexts), "revealing")
-    marked = stored(found.join(revealing, "entity").select(F.col("doc_key").alias("doc_id"), "term")
-                    .distinct(), "marked")
-    word = F.concat(F.lit(r"(?iu)(?<!\p{L})"), F.col("term"), F.lit(r"(?!\p{L})"))
-    places = texts.join(marked, "doc_id").select("doc_id", F.explode(located(F.col("text"), word)).alias("s"))
-    terms = stored(places.groupBy("doc_id").agg(F.sort_array(F.collect_set("s")).alias("term")), "terms")
-    return base.join(terms, "doc_id", "left").select(
+    spans = texts.select("doc_id", "text", *[_base_spans(F.col("text"), k).alias(k) for k in PATTERNS])
+    entities = F.array_distinct(F.transform(F.concat(*PATTERNS), lambda s: F.lower(s["value"])))
+    base = stored(spans.withColumn("entities", entities).select(
+        "doc_id", *PATTERNS, "entities", *[F.when(F.size("entities") > 0, c).alias(name) for name, c in (
+            ("text_key", F.xxhash64("text")), ("text", F.col("text")))]), "patterns")
+
+    copies = base.where("text_key is not null").groupBy("text_key").agg(
+        F.count("*").alias("copies"), F.first(F.struct("entities", "text")).alias("one"))
+    held = stored(copies.select("text_key", "copies", "one.*").withColumn("words", _free_words(F.col("text"))), "held")
+    marked = revealing_terms(texts, held, threshold, prior).groupBy("text_key").agg(
+        F.array_join(F.sort_array(F.collect_list("term")), "|").alias("terms"))
+    word = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("terms"), F.lit(r")(?!\p{L})"))
+    places = stored(held.select("text_key", "text").join(marked, "text_key").select(
+        "text_key", located(F.col("text"), word).alias("term")), "terms")
+    return base.select("doc_id", *PATTERNS, "text_key").join(places, "text_key", "left").select(
         "doc_id", *PATTERNS, F.coalesce("term", F.array().cast(SPAN)).alias("term"))
 
 

@@ -6,7 +6,16 @@ import time
 import pytest
 import sentencepiece
 
-from roomcast.llm.chat_format import LAYOUTS, chat_digests, escape, format_chats, turns_of, unescape
+from roomcast.llm.chat_format import (
+    LAYOUTS,
+    chat_digests,
+    escape,
+    escape_role,
+    format_chats,
+    turns_of,
+    unescape,
+    unescape_role,
+)
 from roomcast.llm.mixing import block_schedule, mixed_order
 from roomcast.llm.page_text import blocks, extract_text, parse, skeleton
 from roomcast.llm.piece_codec import PieceCodec, decode_ids, encode_texts, read_model
@@ -50,6 +59,23 @@ def test_control_strings_are_escaped_and_restored():
         assert not any(c in escape(text) for c in ("<|", "</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>"))
 
 
+def test_unreadable_records_do_not_stop_the_others(spark):
+    # Made-up records: broken, of unknown layouts, or with values of the wrong kind.
+    bad = ["{", "[1]", "7", '{"unknown": 1}', '{"role": "user", "text": 5}', '{"messages": "abc"}', "[" * 100_000,
+           '{"messages": ["x", {"role": "user", "content": "q"}]}', '{"conversations": [{"from": [], "value": "q"}]}']
+    rows = [(1, i, r) for i, r in enumerate(bad)] + [(2, 0, bad[0]), (2, 1, '{"role": "user", "text": "q"}')]
+    formatted = format_chats(spark.createDataFrame(rows, "conv_id long, turn long, record string"))
+    assert formatted.where("problem is not null and formatted = ''").count() == len(bad) + 1
+    got = {r["conv_id"]: (r["n_turns"], r["n_unreadable"]) for r in chat_digests(formatted).collect()}
+    assert got == {1: (0, len(bad)), 2: (1, 1)}
+
+
+def test_roles_are_kept_as_they_are():
+    for role in ("bot", "a\nb", "a\\nb", "\\", "<|end|>\n", "<\\|", "[INST]\\\n"):
+        assert unescape_role(escape_role(role)) == role and "\n" not in escape_role(role)
+        assert turns_of(json.dumps({"role": role, "text": "x"})) == [(role, "x")]
+
+
 def test_chats_are_read_back_whole(spark):
     rows = [(c, t, role, text) for c in (1, 2) for t, (role, text) in
             enumerate((r, x) for x in ATTACKS for r in ("user", "assistant"))] + [(3, 0, None, None)]

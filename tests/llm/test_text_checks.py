@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -5,6 +6,7 @@ from collections import Counter
 import pytest
 
 from pyspark.sql import functions as F
+from roomcast.llm import language_id
 from roomcast.llm.language_id import fit_languages, with_language
 from roomcast.llm.personal_data import find_personal_data, sanitised, span_digests
 from roomcast.llm.quality_classifier import fit_quality, train, with_quality_score
@@ -64,7 +66,7 @@ def test_personal_data_spans_match_brute_force(spark):
     rng = random.Random(2)
     texts = ODD + ["".join(rng.choices(PARTS, k=rng.randrange(20))) for _ in range(800)]
     texts += ["1 " * 30_000, "a." * 30_000 + "@b" + ".c" * 30_000]
-    for r in span_digests(find_personal_data(documents(spark, texts), min_contexts=10_000)).collect():
+    for r in span_digests(find_personal_data(documents(spark, texts), threshold=2)).collect():
         text = texts[r["doc_id"]] or ""
         assert r["spans"] == ",".join(f"{k}:{m.start()}:{m.end()}" for k, p in KINDS
                                       for m in re.finditer(p, text) if valid(k, m.group()))
@@ -79,6 +81,50 @@ def test_terms_that_give_an_address_away_are_removed(spark):
     assert got[0] == "alpha  wrote beta from [EMAIL]" and got[9] == texts[9]
 
 
+def test_revealing_terms_match_brute_force(spark):
+    # Made-up texts, some with invented addresses. Names stand far from them, and some texts are copies.
+    rng = random.Random(5)
+    texts = []
+    for i in range(300):
+        body = words(i, 30, 60)
+        body = ["".join(chr(97 + int(d)) for d in w[1:].zfill(3)) for w in body]
+        if i % 6 == 0:
+            who = rng.randrange(12)
+            body = [f"Name{'abcdefghijkl'[who]},", *body, f"p{who}@x.org", *([f"q{who}@y.org"] if who % 3 else [])]
+        texts += [" ".join(body)] * rng.choice([1, 1, 1, 4])
+    held = {t: set(re.findall(r"\S+@\S+", t)) for t in texts if "@" in t}
+    free = {t: set(re.findall(r"(?<!\S)[a-z]{3,}(?=[.,;:!?]?(?!\S))", t.lower())) for t in held}
+    every = Counter(w for t in texts for w in set(re.findall(r"[a-z]{3,}", t.lower())))
+    for t in held:
+        for w in free[t]:
+            every[w] -= texts.count(t) - 1
+    want = {}
+    for t in held:
+        for e in held[t]:
+            share = sum(e in x for x in held.values()) / len(texts)
+            for w in free[t]:
+                both = sum(e in held[x] and w in free[x] for x in held)
+                given = (both + share) / (every[w] + 1)
+                if given > share and math.log2(given / share) >= 0.8 * math.log2(1 / share):
+                    want.setdefault(t, set()).add(w)
+    assert sum(any(w.startswith("name") for w in found) for found in want.values()) > len(held) / 2
+    for r in find_personal_data(documents(spark, texts)).collect():
+        assert {s["value"].lower() for s in r["term"]} == want.get(texts[r["doc_id"]], set())
+
+
+@pytest.mark.parametrize("text", ["", "a", "A bb, ccc! é", "  to be or not to be  ", "ab1cd\n" * 50])
+def test_character_groups_keep_word_borders(text, monkeypatch):
+    monkeypatch.setattr(language_id, "CHUNK", 7)
+    line = "\1" + "".join(c if c.isalpha() else "\1" for c in text.lower()) + "\1"
+    line = re.sub("\1+", "\1", line)
+    want = Counter(line[i:i + n] for n in (1, 2, 3) for i in range(len(line) - n + 1))
+    want = {g: n for g, n in want.items() if g != "\1" and (len(g) < 3 or g[1] != "\1")}
+    grams, counts = language_id.gram_counts(text)
+    got = {"".join(chr(int(g) >> s & 0x1FFFFF) for s in (42, 21, 0) if int(g) >> s): int(n)
+           for g, n in zip(grams, counts, strict=True)}
+    assert got == want
+
+
 def test_languages_on_held_out_texts(spark):
     vocabularies = {"xa": "tha shi mon ruk bel", "xb": "ouei çan dré loa üvi"}
     rng, rows = random.Random(3), []
