@@ -42,7 +42,7 @@ LAYOUTS = [
       for name, role, text in (("messages", "role", "content"), ("conversations", "from", "value"))
       for paths in ({f"{name}[].{role}", f"{name}[].{text}"}, {f"{name}[]"}, {name})),
 ]
-ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
+SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
 
 def field_paths(value: Any, path: str = "") -> set[str]:
@@ -66,20 +66,32 @@ MAPPINGS = {fingerprint(paths): turns for paths, turns in LAYOUTS}
 
 
 def turns_of(record: str | None) -> list[tuple[str, str]]:
-    """``(role, text)`` of each turn in a JSON record; an unknown layout is a ValueError."""
+    """``(role, text)`` of each turn in a JSON record; an unknown layout is a ValueError.
+
+    The names that some layouts give to speakers become roles; a stored role stays as it is.
+    """
     value = json.loads(record or "{}") or {}
     paths = field_paths(value)
-    mapping = MAPPINGS.get(fingerprint(paths))
+    mapping = MAPPINGS.get(fingerprint(paths)) if isinstance(value, dict) else None
     if mapping is None:
         raise ValueError(f"no mapping for records with the fields {sorted(paths)}")
-    out = []
+    out, names = [], {}
     for role, field, *keys in mapping:
         if role == "list":
-            out += [((m or {}).get(keys[0]), (m or {}).get(keys[1])) for m in value[field] or []]
+            members = [m or {} for m in value[field] or []]
+            if not all(isinstance(m, dict) for m in members):
+                raise ValueError(f"a member of {field} is no object")
+            out += [(m.get(keys[0]), m.get(keys[1])) for m in members]
+            names = SPEAKERS if keys[0] == "from" else {}
         else:
             texts = [value.get(name) for name in field.split("+")]
-            out.append((value.get("role") if role == "[role]" else role, "\n".join(t for t in texts if t)))
-    return [(ROLES.get(role, role or ""), text or "") for role, text in out]
+            role = value.get("role") if role == "[role]" else role
+            if not all(text is None or isinstance(text, str) for text in texts):
+                raise ValueError(f"{field} is no string")
+            out.append((role, "\n".join(text for text in texts if text)))
+    if not all(part is None or isinstance(part, str) for turn in out for part in turn):
+        raise ValueError("a role or text is no string")
+    return [(names.get(role, role or ""), text or "") for role, text in out]
 
 
 def escape(text: str) -> str:
@@ -91,15 +103,27 @@ def unescape(text: str) -> str:
     return re.sub(rf"([<\[]\\*)\\{CONTROL}", r"\1", text)
 
 
+def escape_role(role: str) -> str:
+    """A role on one line: control strings as in texts, then backslashes doubled and line breaks as ``\\n``."""
+    return escape(role).replace("\\", "\\\\").replace("\n", "\\n")
+
+
+def unescape_role(role: str) -> str:
+    return unescape(re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], role))
+
+
 def format_chats(records: DataFrame) -> DataFrame:
     """Training text for the rows of ``records(conv_id, turn, record, ...)``.
 
     ``record`` is JSON in any layout of :data:`LAYOUTS` and may hold one turn
     or a whole conversation. Returns one row per turn: ``conv_id``, ``turn``,
-    ``part`` (its number in the record), ``formatted``, and ``loss_start`` and
+    ``part`` (its number in the record), ``formatted``, ``loss_start`` and
     ``loss_end``, the characters of ``formatted`` that the loss covers: the text
-    of assistant turns. A conversation is its rows' ``formatted`` joined in order,
-    so that no task has to hold a long one.
+    of assistant turns, and ``problem``. A conversation is its rows' ``formatted``
+    joined in order, so that no task has to hold a long one.
+
+    A record that is no JSON or has another layout gives one row with an empty
+    ``formatted``, whose ``problem`` says why.
 
     Null texts and roles count as empty. A null record is one empty turn. Rows
     that repeat a turn are all kept. Further columns are ignored.
@@ -108,53 +132,64 @@ def format_chats(records: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for conv, turn, record in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for part, (role, text) in enumerate(turns_of(record)):
-                    head = START + escape(role).replace("\n", "\\n") + BREAK
+                try:
+                    turns = turns_of(record)
+                except (ValueError, RecursionError) as problem:
+                    rows.append((conv, turn, 0, "", 0, 0, str(problem)))
+                    continue
+                for part, (role, text) in enumerate(turns):
+                    head = START + escape_role(role) + BREAK
                     body = escape(text)
                     loss = (len(head), len(head) + len(body)) if role == "assistant" else (0, 0)
-                    rows.append((conv, turn, part, head + body + END, *loss))
-            columns = zip(*rows, strict=True) if rows else [[]] * 6
+                    rows.append((conv, turn, part, head + body + END, *loss, None))
+            columns = zip(*rows, strict=True) if rows else [[]] * 7
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.int32(),
-                                                          pa.string(), pa.int32(), pa.int32()], strict=True)],
-                ["conv_id", "turn", "part", "formatted", "loss_start", "loss_end"])
+                [pa.array(c, t) for c, t in zip(columns, [
+                    pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.string()], strict=True)],
+                ["conv_id", "turn", "part", "formatted", "loss_start", "loss_end", "problem"])
 
     return records.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "record").mapInArrow(
-        run, "conv_id long, turn long, part int, formatted string, loss_start int, loss_end int")
+        run, "conv_id long, turn long, part int, formatted string, loss_start int, "
+             "loss_end int, problem string")
 
 
 class _Reader:
     """Digests of one conversation, read back from its formatted turns."""
 
     def __init__(self) -> None:
-        self.turns, self.chars, self.loss_chars = 0, 0, 0
+        self.turns, self.chars, self.loss_chars, self.unreadable = 0, 0, 0, 0
         self.all, self.loss = hashlib.sha256(), hashlib.sha256()
 
     def add(self, formatted: str, start: int, end: int) -> None:
+        if not formatted:
+            self.unreadable += 1
+            return
         role, _, text = formatted.removeprefix(START).removesuffix(END).partition(BREAK)
         self.turns += 1
         self.chars += len(formatted)
-        self.all.update(f"{unescape(role)}\n{unescape(text)}\n".encode())
+        self.all.update(f"{unescape_role(role)}\n{unescape(text)}\n".encode())
         learned = unescape(formatted[start:end])
         self.loss_chars += len(learned)
         self.loss.update(learned.encode())
 
     def row(self, conv: int | None) -> tuple:
-        return (conv, self.turns, self.all.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.chars)
+        return (conv, self.turns, self.all.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.chars,
+                self.unreadable)
 
 
 def chat_digests(formatted: DataFrame) -> DataFrame:
     """One row per conversation, read back from the result of :func:`format_chats`.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, text and a line
-    end after each), ``loss_chars``, ``loss_sha256`` (of all text under the loss)
-    and ``formatted_chars``. A digest needs a conversation's turns in order, so
-    they stream through one task, which holds one batch at a time. Turns with
-    the same number go by their text.
+    end after each), ``loss_chars``, ``loss_sha256`` (of all text under the loss),
+    ``formatted_chars`` and ``n_unreadable`` (records with a problem). A digest
+    needs a conversation's turns in order, so they stream through one task, which
+    holds one batch at a time. Turns with the same number go by their role, then text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-        types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars",
+                 "n_unreadable"]
+        types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
         current, reader = None, None
         for batch in batches:
             done = []
@@ -174,4 +209,4 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "part", "formatted")
     return ordered.select("conv_id", "formatted", "loss_start", "loss_end").mapInArrow(
         run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
-             "loss_sha256 string, formatted_chars long")
+             "loss_sha256 string, formatted_chars long, n_unreadable long")

@@ -18,34 +18,35 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 CHUNK = 1 << 20
+BORDER = np.uint64(1)  # a code point that is no letter
 
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """All 1-, 2- and 3-grams of the words of a text with their counts.
 
-    Letters are lower-cased; everything else is a word border, written 0. An
+    Letters are lower-cased; everything else is a word border, written 1. An
     n-gram is its code points of 21 bits each in one integer. Long texts are
     counted in chunks that overlap by two characters, and added up.
     """
     totals: tuple[np.ndarray, np.ndarray] | None = None
-    previous = np.zeros(1, np.uint64)
+    previous = np.array([BORDER])
     for start in range(0, len(text) + 1, CHUNK):
         piece = text[start:start + CHUNK].lower()
         letters = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
         known = {c: c.isalpha() for c in set(piece)}
         other = np.array([ord(c) for c, letter in known.items() if not letter], np.uint64)
-        letters = np.where(np.isin(letters, other), np.uint64(0), letters) if len(other) else letters
+        letters = np.where(np.isin(letters, other), BORDER, letters) if len(other) else letters
         last = start + CHUNK > len(text)
-        line = np.concatenate((previous, letters, np.zeros(int(last), np.uint64)))
+        line = np.concatenate((previous, letters, np.repeat(BORDER, int(last))))
         keep = np.ones(len(line), bool)
-        keep[1:] = (line[1:] != 0) | (line[:-1] != 0)  # one border between words
+        keep[1:] = (line[1:] != BORDER) | (line[:-1] != BORDER)  # one border between words
         line = line[keep]
         old = 0 if start == 0 else len(previous)
         one = line[old:]
         two = (line[:-1] << np.uint64(21) | line[1:])[max(0, old - 1):]
         three = (line[:-2] << np.uint64(42) | line[1:-1] << np.uint64(21) | line[2:])[max(0, old - 2):]
         middle = (three >> np.uint64(21)) & np.uint64((1 << 21) - 1)
-        grams = np.concatenate((one[one != 0], two, three[middle != 0]))
+        grams = np.concatenate((one[one != BORDER], two, three[middle != BORDER]))
         found = np.unique(grams, return_counts=True)
         if totals is None:
             totals = found
