@@ -90,7 +90,8 @@ def _alike(rows: DataFrame, name: str) -> DataFrame:
     return sets.withColumn(f"{name}_set", F.xxhash64(f"{name}_set", f"{name}_texts"))
 
 
-def revealing_terms(docs: DataFrame, held: DataFrame, threshold: float, prior: float) -> DataFrame:
+def revealing_terms(docs: DataFrame, held: DataFrame, threshold: float, prior: float, min_texts: int
+                    ) -> DataFrame:
     """``text_key, term`` for the terms of a text that give away an entity of the same text.
 
     ``held(text_key, entities, words)`` has one row for each different text
@@ -98,7 +99,9 @@ def revealing_terms(docs: DataFrame, held: DataFrame, threshold: float, prior: f
     term's mutual information with it is the logarithm of ``p(entity | term) / p``,
     and the entity's own information is that of ``1 / p``. The conditional share
     counts ``prior`` more documents with the term in which the entity is as rare as
-    everywhere. So a single meeting says less than many.
+    everywhere. So few meetings say less than many. A pair has to meet in
+    ``min_texts`` different texts: a word and an entity that both occur once would
+    always seem to belong together.
 
     Entities found in the same texts are judged once, and so are terms. That
     keeps long texts full of addresses and rare words from pairing all of them.
@@ -117,31 +120,33 @@ def revealing_terms(docs: DataFrame, held: DataFrame, threshold: float, prior: f
     # No entity is rarer than one document, which bounds what a term has to reach.
     least = max(total, 1) ** (threshold - 1)
     terms = stored(_alike(words, "term").join(counts, "term").join(copies, "term", "left").withColumn(
-        "seen", seen).where(F.col("term_texts") + prior >= least * F.col("seen")).select(
+        "seen", seen).where(
+        (F.col("term_texts") >= min_texts) & (F.col("term_texts") + prior >= least * F.col("seen"))).select(
         "term", F.xxhash64("term_set", "seen").alias("term_set"), "seen"), "rare-terms")
     of_text = stored(words.join(terms, "term"), "terms-of-texts")
-    entity_sets = entities.join(_alike(entities, "entity"), "entity").select(
+    entity_sets = entities.join(_alike(entities, "entity").where(F.col("entity_texts") >= min_texts), "entity").select(
         "text_key", "entity_set", "entity_texts").distinct()
     met = stored(entity_sets.join(of_text.select("text_key", "term_set", "seen").distinct(), "text_key"), "company")
 
     share = F.col("entity_texts") / F.lit(max(total, 1))
     given = (F.col("both") + prior * share) / F.col("seen")
     revealing = met.groupBy("entity_set", "entity_texts", "term_set", "seen").agg(F.count("*").alias("both")).where(
-        (given > share) & (F.log2(given / share) >= -threshold * F.log2(share)))
+        (F.col("both") >= min_texts) & (given > share) & (F.log2(given / share) >= -threshold * F.log2(share)))
     told = met.join(revealing.select("entity_set", "term_set"), ["entity_set", "term_set"], "left_semi")
     return of_text.join(told.select("text_key", "term_set").distinct(), ["text_key", "term_set"]).select(
         "text_key", "term")
 
 
-def find_personal_data(docs: DataFrame, threshold: float = 0.8, prior: float = 1.0) -> DataFrame:
+def find_personal_data(docs: DataFrame, threshold: float = 0.8, prior: float = 1.0, min_texts: int = 2
+                       ) -> DataFrame:
     """Spans of personal data in every row of ``docs(doc_id, text, ...)``.
 
     Returns ``doc_id``, one array of spans for each of ``email``, ``ip``,
     ``card`` and ``phone``, and ``term``: the places of terms that reveal an
     entity of the same text. A term reveals it if the two share at least
     ``threshold`` of the entity's information, judged from all documents; see
-    :func:`revealing_terms` for ``prior``. Above a threshold of 1 there are no such
-    terms. Spans have ``start``, ``end`` (exclusive, in characters) and ``value``.
+    :func:`revealing_terms` for ``prior`` and ``min_texts``. Above a threshold of
+    1 there are no such terms. Spans have ``start``, ``end`` (exclusive, in characters) and ``value``.
 
     Whole texts are searched. Null and empty texts have no spans. Rows are
     judged by their text alone, so repeated ids do not matter. Further columns
@@ -157,7 +162,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8, prior: float = 1
     copies = base.where("text_key is not null").groupBy("text_key").agg(
         F.count("*").alias("copies"), F.first(F.struct("entities", "text")).alias("one"))
     held = stored(copies.select("text_key", "copies", "one.*").withColumn("words", _free_words(F.col("text"))), "held")
-    marked = revealing_terms(texts, held, threshold, prior).groupBy("text_key").agg(
+    marked = revealing_terms(texts, held, threshold, prior, min_texts).groupBy("text_key").agg(
         F.array_join(F.sort_array(F.collect_list("term")), "|").alias("terms"))
     word = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("terms"), F.lit(r")(?!\p{L})"))
     places = stored(held.select("text_key", "text").join(marked, "text_key").select(

@@ -105,7 +105,7 @@ def test_revealing_terms_match_brute_force(spark):
             for w in free[t]:
                 both = sum(e in held[x] and w in free[x] for x in held)
                 given = (both + share) / (every[w] + 1)
-                if given > share and math.log2(given / share) >= 0.8 * math.log2(1 / share):
+                if both > 1 and given > share and math.log2(given / share) >= 0.8 * math.log2(1 / share):
                     want.setdefault(t, set()).add(w)
     assert sum(any(w.startswith("name") for w in found) for found in want.values()) > len(held) / 2
     for r in find_personal_data(documents(spark, texts)).collect():
