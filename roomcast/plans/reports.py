@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomcast.functions.timeslots import hour_slot
-from roomcast.operators import approx, explore, features, log_quality, occupancy, outages, panel
+from roomcast.operators import approx, explore, features, log_quality, occupancy, outages, panel, profiles
 from roomcast.plans.log import events, log_feature_table, panel_and_bounds, raw_log, table
 from roomcast.sources.activations import ingest_activations
 
@@ -195,6 +195,11 @@ def weekday_hour_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     return occupancy.occupancy_by_weekday_hour(p, b.origin)
 
 
+def device_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five groups of devices with similar weeks, one for each type of room there is."""
+    return profiles.group_by_profile(weekday_hour_occupancy(spark, base_dir))
+
+
 def busiest_hours_of_week(spark: SparkSession, base_dir: str) -> DataFrame:
     return occupancy.peak_hours_of_week(weekday_hour_occupancy(spark, base_dir))
 
