@@ -127,8 +127,9 @@ def panel_head(spark: SparkSession, base_dir: str, rows: int = 5) -> DataFrame:
     """The panel's first rows by device and hour, built from the hours of the first devices alone."""
     log = panel.hourly_log(events(spark, base_dir))
     lo, hi = log.bounds.slot_range("cover")
-    first = explore.head(log.devices(), ["device"], -(-rows // (hi - lo + 1)))
-    return explore.head(panel.panel_of_log(log.only(first)), ["device", "hour_slot"], rows)
+    n_devices = -(-rows // (hi - lo + 1))
+    first = explore.head(log.devices(), ["device"], n_devices)
+    return explore.head(panel.panel_of_log(log.only(first, n_devices)), ["device", "hour_slot"], rows)
 
 
 def panel_sample(spark: SparkSession, base_dir: str) -> DataFrame:

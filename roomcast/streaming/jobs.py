@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomcast.functions.timeslots import floor_hour
-from roomcast.operators.panel import GridBounds, PANEL_COLUMNS, assemble_panel, hour_grid
+from roomcast.operators.panel import GridBounds, PANEL_COLUMNS, assemble_panel, by_device, hour_grid
 from roomcast.sources.activations import (
     ACTIVATIONS_SCHEMA,
     classify_activations,
@@ -163,9 +163,10 @@ def panel_table(spark: SparkSession, paths: StreamPaths, day_of_week: str = "blo
     hours = spark.read.parquet(paths.output).drop("date")
     occupied, b = _with_slots(hours)
     lo, hi = b.slot_range("cover")
-    keys = hour_grid(occupied.select("device").distinct(), lo, hi).withColumn(
-        "horizon", F.lit(False))
-    return assemble_panel(occupied, keys, day_of_week).select(*PANEL_COLUMNS)
+    devices = occupied.select("device").distinct()
+    rows = devices.count() * (hi - lo + 1)
+    keys = hour_grid(by_device(devices, rows), lo, hi).withColumn("horizon", F.lit(False))
+    return assemble_panel(by_device(occupied, rows), keys, day_of_week).select(*PANEL_COLUMNS)
 
 
 def start_active_devices_per_hour(stream: DataFrame, paths: StreamPaths,

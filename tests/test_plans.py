@@ -1,6 +1,13 @@
 """Shape of the physical plans the scaling argument relies on."""
 
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from roomcast.operators import panel as panel_module
 from roomcast.operators.features import device_history_features
+from roomcast.operators.history import feature_history
 from roomcast.operators.panel import hourly_log, panel_of_log
 from tests.helpers import events, weekly_pattern_rows
 
@@ -22,6 +29,26 @@ def test_feature_windows_reuse_the_panel_partitioning(spark):
     assert feats.count() == panel.count()
 
 
+def _largest_task(df) -> int:
+    return max(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect())
+
+
+@pytest.fixture()
+def many_devices(spark):
+    """Made-up firings of 60 devices over two weeks."""
+    return events(spark, [(f"2016-07-{day:02} 09:15:00", f"device_{i}", 1) for i in range(60) for day in (1, 14)])
+
+
+def test_panel_rows_of_a_task_do_not_grow_with_the_fleet(many_devices, monkeypatch):
+    monkeypatch.setattr(panel_module, "ROWS_PER_TASK", 1_000)
+    log = hourly_log(many_devices)
+    assert panel_of_log(log).count() > 18_000
+    assert _largest_task(panel_of_log(log)) < 4_000
+    history = feature_history(log)
+    assert _largest_task(history.by_device()) < 4_000
+    assert _largest_task(history.as_of(dt.datetime(2016, 7, 14, 23, 59, 59))[1]) < 24 * 15
+
+
 def test_no_python_evaluation_in_core_plans(spark):
     log = hourly_log(events(spark, weekly_pattern_rows(14)))
     plan = _plan(device_history_features(panel_of_log(log)))
