@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomcast.operators import panel as panel_module
+from roomcast.operators import requests
 from roomcast.operators.features import device_history_features
 from roomcast.operators.history import feature_history
 from roomcast.operators.panel import hourly_log, panel_of_log
@@ -49,6 +50,18 @@ def test_panel_rows_of_a_task_do_not_grow_with_the_fleet(many_devices, monkeypat
     assert _largest_task(history.as_of(dt.datetime(2016, 7, 14, 23, 59, 59))[1]) < 24 * 15
 
 
+def test_requests_for_all_devices_are_spread_over_tasks(spark, many_devices, monkeypatch):
+    monkeypatch.setattr(requests, "PAIRS_PER_TASK", 100)
+    cutoff = dt.datetime(2016, 7, 14, 12)
+    asked = spark.createDataFrame([(i, cutoff, cutoff, None) for i in range(20)],
+                                  "request_id long, requested_at timestamp_ntz, cutoff timestamp_ntz, devices array<string>")
+    grid = requests.horizon_grid(asked, many_devices, dt.date(2016, 7, 1))
+    assert grid.count() == 20 * 60 * 24
+    assert _largest_task(grid) < 20 * 60 * 24 / 4
+    assert grid.agg(F.min("hour_slot"), F.max("hour_slot"), F.max("time")).first()[:] == (
+        13 * 24 + 12, 14 * 24 + 11, dt.datetime(2016, 7, 15, 11))
+
+
 def test_no_python_evaluation_in_core_plans(spark):
     log = hourly_log(events(spark, weekly_pattern_rows(14)))
     plan = _plan(device_history_features(panel_of_log(log)))
