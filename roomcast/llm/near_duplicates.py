@@ -7,8 +7,8 @@ root of what independent tables would cost. Documents that meet in a table are
 candidates; a link counts only once both full shingle sets have been compared.
 
 Members of a large cell are first compared with a few others, which joins most
-of them. Whatever is still apart then goes through an exact search: two linked
-sets must share one of their rarest shingles.
+of them. Whatever is still apart once that no longer pays goes through an exact
+search: two linked sets must share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ SIGNATURE = ("doc_id long, set_id long, n_shingles long, sketch binary, "
              "left array<long>, right array<long>")
 BLOCK = 4096
 LEADERS = 8
+#: Comparing large cells with a few members pays while at least this share of the pairs are links.
+WORTHWHILE = 0.1
 BITMAP = 2048
 LIST_ROWS = 128
 SAMPLED_SETS = 10_000
@@ -250,7 +252,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     Copies with equal sets are one node of the search, however many there are.
     Small table cells are compared whole. In larger ones, members are compared
     with the most central member and then with a few members of other
-    components, until a pass finds no further link. The members of large cells
+    components, while that joins many. The members of large cells
     that are still apart then go through an exact search over their rarest
     shingles, so no link in a cell is lost to its size. With the default bands a
     pair at exactly 0.8 meets in a cell with a probability of 0.998.
@@ -267,9 +269,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
         F.first("left").alias("left"), F.first("right").alias("right"))
     sets = stored(sets, "sets")
 
-    keyed = (sets.select("set_id", "right", F.posexplode("left").alias("i", "x"))
-             .select("set_id", "i", "x", F.posexplode("right").alias("j", "y"))
-             .select("set_id", F.xxhash64("i", "j", "x", "y").alias("key")))
+    keyed = _table_keys(sets, bands)
     shared = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "cells")
     cells = stored(keyed.join(shared, "key"), "cell-members")
     central = cells.groupBy("set_id").agg(F.sum("n").alias("central"))
@@ -288,14 +288,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def _table_keys(sets: DataFrame, bands: int) -> DataFrame:
+    """``(set_id, key)`` for each table in which a set may meet another.
+
+    Sets that meet in a table agree in both of its bands. So bands that no other
+    set has are dropped before the others are paired; most sets have none left.
+    """
+    parts = sets.select("set_id", F.posexplode(F.concat("left", "right")).alias("i", "x")).select(
+        "set_id", (F.col("i") < bands).alias("is_left"), F.xxhash64("i", "x").alias("band"))
+    shared = stored(parts.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "bands")
+    left, right = (F.collect_list(F.when(side, F.col("band"))) for side in (F.col("is_left"), ~F.col("is_left")))
+    paired = stored(parts.join(shared, "band").groupBy("set_id").agg(left.alias("left"), right.alias("right")),
+                    "paired-bands")
+    return (paired.select("set_id", "right", F.explode("left").alias("x"))
+            .select("set_id", "x", F.explode("right").alias("y"))
+            .select("set_id", F.xxhash64("x", "y").alias("key")))
+
+
 def _search(cells: DataFrame, central: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """``(set_id, component)`` of all linked sets.
 
     The first pass compares small cells whole and the members of larger ones
     with the most central one. Later passes compare the larger ones with
-    ``LEADERS`` members, in an order that changes each time, while that joins
-    components. Cells whose members are all of one component are left out from then on.
-    The last pass finds every link that is left in the others.
+    ``LEADERS`` members, in an order that changes each time. As each pass reads every cell that
+    is still open, they end once few of their pairs are links (see :data:`WORTHWHILE`).
+    Cells whose members are all of one component are left out from then on.
+    The exact search finds every link that is left in the others.
     """
     spark = cells.sparkSession
     tried = spark.createDataFrame([], "a long, b long")
@@ -304,11 +322,13 @@ def _search(cells: DataFrame, central: DataFrame, full: DataFrame, percent: int)
     left, right = (full.select(F.col("set_id").alias(end), F.col("shingles").alias(name))
                    for end, name in (("a", "left"), ("b", "right")))
 
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+
     def unsettled(rows: DataFrame) -> DataFrame:
-        placed = rows.select("key", "set_id", "n").join(components, "set_id", "left").withColumn(
-            "component", F.coalesce("component", "set_id"))
-        mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-        return stored(placed.join(mixed.where("lo < hi"), "key", "left_semi"), "open-cells")
+        rows = placed(rows.select("key", "set_id", "n"))
+        mixed = rows.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+        return stored(rows.join(mixed.where("lo < hi"), "key", "left_semi"), "open-cells")
 
     def links(pairs: DataFrame) -> DataFrame:
         both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
@@ -323,18 +343,18 @@ def _search(cells: DataFrame, central: DataFrame, full: DataFrame, percent: int)
             "rank", F.xxhash64("set_id", F.lit(turn)) if turn else F.col("central"))
         likely = _partners(ranked, LEADERS if turn else 1, percent)
         pairs = stored(likely.join(tried, ["a", "b"], "left_anti"), "pairs")
-        found = links(pairs)
-        if not found.isEmpty():
+        tried, found = tried.union(pairs), links(pairs)
+        gained = found.count()
+        if gained:
             components = joined(found)
-        elif turn:
+        if turn and gained <= WORTHWHILE * pairs.count():
             break
         large = unsettled(large)
-        tried = tried.union(pairs)
+        if large.isEmpty():
+            return components
         turn, rows = turn + 1, large
 
-    open_sets = stored(large.select("set_id", "component").distinct(), "open-sets")
-    if open_sets.isEmpty():
-        return components
+    open_sets = stored(placed(large.select("set_id").distinct()), "open-sets")
     open_full = stored(full.join(open_sets, "set_id", "left_semi"), "open-full-sets")
     rare = stored(_rare_shingles(open_full, percent).join(open_sets, "set_id"), "rare-shingles")
     found = links(stored(_possible_links(rare, percent).join(tried, ["a", "b"], "left_anti"), "pairs"))

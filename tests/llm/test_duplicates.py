@@ -6,7 +6,7 @@ import pytest
 
 from roomcast.llm.components import connected_components
 from roomcast.llm.exact_duplicates import exact_duplicates
-from roomcast.llm.near_duplicates import near_duplicates
+from roomcast.llm.near_duplicates import _table_keys, near_duplicates
 from tests.llm.helpers import ODD, SCHEMA, documents, split, words
 
 
@@ -75,6 +75,13 @@ def test_links_are_found_among_many_similar_texts_without_any(spark):
     assert len(links) >= 12 and got == components(range(len(texts)), links)
 
 
+def test_sets_without_a_common_pair_of_bands_take_no_table(spark):
+    sets = [(1, [10, 11], [20, 21]), (2, [10, 12], [22, 21]), (3, [10, 13], [23, 24]), (4, [14, 15], [25, 26])]
+    keys = _table_keys(spark.createDataFrame(sets, "set_id long, left array<long>, right array<long>"), 2)
+    found = [(r["set_id"], r["key"]) for r in keys.collect()]
+    assert sorted(s for s, _ in found) == [1, 2] and len({k for _, k in found}) == 1
+
+
 @pytest.mark.parametrize("bucket_bytes", [2_000, 16 << 20])
 def test_exact_duplicates_match_brute_force(spark, bucket_bytes):
     texts = ODD + [" ".join(words(i % 40, 30 + i % 3)) + " " * (i % 5) for i in range(300)]
