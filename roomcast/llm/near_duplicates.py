@@ -33,6 +33,8 @@ WORTHWHILE = 0.1
 BITMAP = 2048
 LIST_ROWS = 128
 SAMPLED_SETS = 10_000
+#: A list of up to this many documents is sent to every task, so that the texts stay where they are.
+BROADCAST_DOCUMENTS = 4_000_000
 
 
 def _seeds(count: int) -> np.ndarray:
@@ -275,6 +277,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     central = cells.groupBy("set_id").agg(F.sum("n").alias("central"))
     central = stored(central.join(sets.select("set_id", "doc_id", "sketch"), "set_id"), "central")
     wanted = central.select("doc_id", "set_id")
+    if wanted.count() <= BROADCAST_DOCUMENTS:
+        wanted = F.broadcast(wanted)
     full = stored(_full_sets(texts.join(wanted, "doc_id").select("set_id", "text"), shingle_words),
                   "full-sets")
     components = _search(cells, central.select("set_id", "central", "sketch"), full, similarity_percent)
