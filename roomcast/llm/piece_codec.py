@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,13 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from roomcast.llm.storage import small_batches
+
 SPACE = "▁"
 MEMO_ENTRIES = 1 << 18
-BATCH_ROWS = 1000
+SEGMENT_ENTRIES = 1 << 19
+#: Searches of texts that begin with the same few characters share their first steps.
+HEAD = 4
 SHORT = (2, 1)
 
 
@@ -44,15 +50,24 @@ class PieceCodec:
         for value, i in enumerate(self.byte_ids):
             if self.model.is_byte(i):
                 self.raw[i] = bytes([value])
-        self.endings = self._lengths_by_ending()
-        self.packed = {p: np.int32(i).tobytes() for p, i in self.ids.items()}
         self.memo: dict[tuple[str, str], bool] = {}
         self.splits: dict[str, tuple[str, str] | None] = {}
         self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
+        self.heads: dict[str, list[str]] = {}
         self.segments: dict[str, bytes] = {}
-        self.parts = self._independent_parts()
 
-    def _lengths_by_ending(self) -> dict[str, tuple[int, ...]]:
+    @cached_property
+    def known(self) -> dict[str, str]:
+        """One string for each piece; comparing it with itself is quick, and so are pairs of them."""
+        return {p: p for p in self.ids}
+
+    @cached_property
+    def packed(self) -> dict[str, bytes]:
+        """Each piece's id as the bytes of an int."""
+        return {p: i.to_bytes(4, sys.byteorder) for p, i in self.ids.items()}
+
+    @cached_property
+    def endings(self) -> dict[str, tuple[int, ...]]:
         """For the last three characters, the lengths of pieces with that end, longest first."""
         lengths: dict[str, set[int]] = {}
         for piece in self.ids:
@@ -60,7 +75,8 @@ class PieceCodec:
                 lengths.setdefault(piece[-3:], set(SHORT)).add(len(piece))
         return {end: tuple(sorted(found, reverse=True)) for end, found in lengths.items()}
 
-    def _independent_parts(self) -> re.Pattern | None:
+    @cached_property
+    def parts(self) -> re.Pattern | None:
         """A pattern that cuts texts where no piece crosses, so that all paths meet there.
 
         These are the places before a space mark, around a line end, and from a
@@ -69,8 +85,9 @@ class PieceCodec:
         """
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids):
             return None
+        letters = set(re.findall(r"\w", "".join(self.ids)))
         joined = {a for p in self.ids for a, b in zip(p, p[1:], strict=False)
-                  if re.match(r"\w", a) and b != SPACE and re.match(r"\W", b)}
+                  if a in letters and b not in letters and b != SPACE}
         joined = re.escape("".join(sorted(joined | {"_"})))
         return re.compile(rf"{SPACE}*[^\W{joined}]++(?![{joined}])|{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
@@ -124,23 +141,26 @@ class PieceCodec:
 
     def _advance(self, text: str, last: list[str], base: int, stop: int) -> None:
         """Extend ``last`` up to boundary ``stop``, trying the longest pieces first."""
-        ids, memo, endings = self.ids, self.memo, self.endings
+        known, memo, endings = self.known.get, self.memo, self.endings.get
         for end in range(base + len(last), stop + 1):
-            for length in endings.get(text[max(0, end - 3):end], SHORT):
+            for length in endings(text[end - 3 if end > 3 else 0:end], SHORT):
                 begin = end - length
                 if begin < 0:
                     continue
-                piece = text[begin:end]
-                if length == 1 or piece in ids:
-                    pair = last[begin - base], piece
-                    possible = memo.get(pair)
-                    if possible is None:
-                        if len(memo) >= MEMO_ENTRIES:
-                            memo.clear()
-                        possible = memo[pair] = self._apart(*pair)
-                    if possible:
-                        last.append(piece)
-                        break
+                piece = known(text[begin:end])
+                if piece is None:
+                    if length > 1:
+                        continue
+                    piece = text[begin:end]
+                pair = last[begin - base], piece
+                possible = memo.get(pair)
+                if possible is None:
+                    if len(memo) >= MEMO_ENTRIES:
+                        memo.clear()
+                    possible = memo[pair] = self._apart(*pair)
+                if possible:
+                    last.append(piece)
+                    break
 
     def stream(self, text: str) -> Iterator[str]:
         """The pieces of a normalised text of any length, with a window of bounded size."""
@@ -174,13 +194,23 @@ class PieceCodec:
 
     def _packed(self, text: str) -> bytes:
         if len(text) <= 8 * self.longest:  # fits one window
-            last = [""]
+            last = self._begun(text[:HEAD])
             self._advance(text, last, 0, len(text))
             pieces = self._path(last, len(text))
         else:
             pieces = self.stream(text)
         return b"".join([self.packed.get(piece) or self._bytes(piece) for piece in pieces])
 
+    def _begun(self, head: str) -> list[str]:
+        """The search up to the end of ``head``, for a text that begins with it."""
+        last = self.heads.get(head)
+        if last is None:
+            if len(self.heads) >= MEMO_ENTRIES:
+                self.heads.clear()
+            last = self.heads[head] = [""]
+            self._advance(head, last, 0, len(head))
+        return last.copy()
+
     def _bytes(self, character: str) -> bytes:
         """The ids of a character that is no piece: one for each of its bytes."""
         return np.array([self.byte_ids[b] for b in character.encode()], np.int32).tobytes()
@@ -190,17 +220,17 @@ class PieceCodec:
         text = self.model.normalize(text)
         if self.parts is None:
             return np.frombuffer(self._packed(text), np.int32)
-        out = []
-        for part in self.parts.findall(text):
-            packed = self.segments.get(part)
-            if packed is None:
-                packed = self._packed(part)
-                if len(part) <= 64:
-                    if len(self.segments) >= MEMO_ENTRIES:
-                        self.segments.clear()
-                    self.segments[part] = packed
-            out.append(packed)
-        return np.frombuffer(b"".join(out), np.int32)
+        known = self.segments.get
+        return np.frombuffer(b"".join([known(p) or self._segment(p) for p in self.parts.findall(text)]), np.int32)
+
+    def _segment(self, part: str) -> bytes:
+        """Encode a part that is not remembered yet; long ones never are."""
+        packed = self._packed(part)
+        if len(part) <= 64:
+            if len(self.segments) >= SEGMENT_ENTRIES:
+                self.segments.clear()
+            self.segments[part] = packed
+        return packed
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, without the space that encoding puts in front."""
@@ -214,12 +244,6 @@ def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
         return file.read()
 
 
-def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, BATCH_ROWS):
-            yield batch.slice(start, BATCH_ROWS)
-
-
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id``, ``text`` and ``ids`` (array of int) for every row of ``docs``.
 
@@ -228,7 +252,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
-        for batch in _small(batches):
+        for batch in small_batches(batches):
             rows = [codec.encode(t or "") for t in batch.column(1).to_pylist()]
             offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
             values = np.concatenate([*rows, np.empty(0, np.int32)])
@@ -249,7 +273,7 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
-        for batch in _small(batches):
+        for batch in small_batches(batches):
             at = batch.schema.get_field_index("ids")
             texts = [codec.decode(np.asarray(i.values)) if i.is_valid else "" for i in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],

@@ -149,6 +149,22 @@ def test_a_bounded_window_gives_the_same_pieces():
             or not text.startswith("▁")
 
 
+def test_words_that_begin_alike_share_their_first_steps():
+    class Counted(PieceCodec):
+        steps = 0
+
+        def _advance(self, text, last, base, stop):
+            self.steps += stop + 1 - base - len(last)
+            super()._advance(text, last, base, stop)
+
+    codec = Counted(read_model())
+    first, second = "unwonted", "unworldly"  # after a space mark, both begin with the same three letters
+    codec.encode(first)
+    assert codec.steps == len(first) + 1
+    assert codec.encode(second).tolist() == codec.model.encode(second)
+    assert codec.steps == len(first) + 1 + len(second) + 1 - 4
+
+
 def test_every_source_stays_within_one_block_of_its_share():
     shares = {"a": 50, "b": 30, "c": 13, "d": 7}
     plan = sorted(block_schedule(shares), key=lambda x: x[2])
