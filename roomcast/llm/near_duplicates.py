@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from roomcast.llm.components import connected_components
 from roomcast.llm.shingles import WordHasher, mix, shingle_set
-from roomcast.llm.storage import stored
+from roomcast.llm.storage import small_batches, stored
 
 SIGNATURE = ("doc_id long, set_id long, n_shingles long, sketch binary, "
              "left array<long>, right array<long>")
@@ -64,7 +64,7 @@ def _set_id(shingles: np.ndarray) -> int:
 def _signatures(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
+        for batch in small_batches(batches):
             ids: list[int | None] = [None] * batch.num_rows
             sketches: list[bytes | None] = [None] * batch.num_rows
             sizes = np.zeros(batch.num_rows, np.int64)
@@ -92,7 +92,7 @@ def _full_sets(docs: DataFrame, words: int) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(1).cast(pa.binary()).to_pylist()
             sets = [shingle_set(h, words) for h in hasher.all(texts)]
             packed = pa.array([s.tobytes() for s in sets], pa.binary())

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 _BASE = 0x9E3779B97F4A7C15 | 1

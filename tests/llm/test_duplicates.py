@@ -1,5 +1,6 @@
 import hashlib
 import random
+import tracemalloc
 from itertools import combinations
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from roomcast.llm.components import connected_components
 from roomcast.llm.exact_duplicates import exact_duplicates
 from roomcast.llm.near_duplicates import _table_keys, near_duplicates
+from roomcast.llm.shingles import WordHasher
 from tests.llm.helpers import ODD, SCHEMA, documents, split, words
 
 
@@ -104,3 +106,13 @@ def test_empty_tables_and_null_ids(spark, operator):
     rows = [(None, "same text here", None, None, None, None, None), (3, "same text here", *[None] * 5)]
     got = {r["doc_id"]: r["kept"] for r in operator(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {None: False, 3: True}
+
+
+def test_hashing_words_takes_little_memory():
+    texts = [b"some words " * 1000] * 600
+    tracemalloc.start()
+    try:
+        assert sum(len(hashes) for hashes in WordHasher().all(texts)) == 2000 * len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
