@@ -9,7 +9,9 @@ from roomcast.operators import panel as panel_module
 from roomcast.operators import requests
 from roomcast.operators.features import device_history_features
 from roomcast.operators.history import feature_history
+from roomcast.operators.metrics import roc_auc
 from roomcast.operators.panel import hourly_log, panel_of_log
+from roomcast.plans.experiments import quality
 from tests.helpers import events, weekly_pattern_rows
 
 
@@ -62,6 +64,19 @@ def test_requests_for_all_devices_are_spread_over_tasks(spark, many_devices, mon
         13 * 24 + 12, 14 * 24 + 11, dt.datetime(2016, 7, 15, 11))
 
 
+def test_quality_of_a_run_is_worked_out_in_ranges_of_its_scores(spark):
+    # Made-up scores, all different; the last run has one class only.
+    rows = spark.range(6_000).select(
+        F.pmod("id", F.lit(3)).cast("int").alias("run"), (F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / (1 << 40)).alias("p_active"),
+        F.when(F.pmod("id", F.lit(3)) < 2, F.pmod(F.hash("id"), F.lit(2))).otherwise(0).cast("int").alias("is_active"))
+    found = quality(rows)
+    windows = [line for line in _plan(found).splitlines() if "Window [" in line or "windowspecdefinition" in line]
+    assert windows and not any("windowspecdefinition(run" in line for line in windows)
+    auc = {r["run"]: r["auc"] for r in found.collect()}
+    expected = {r["run"]: r["auc"] for r in roc_auc(rows, ["run"], score="p_active").collect()}
+    assert auc == pytest.approx(expected, abs=1e-12) and auc[2] is None and len(auc) == 3
+
+
 def test_no_python_evaluation_in_core_plans(spark):
     log = hourly_log(events(spark, weekly_pattern_rows(14)))
     plan = _plan(device_history_features(panel_of_log(log)))
